@@ -16,8 +16,12 @@ from oncoframe import spec
 from oncoframe.functions import columns as C
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str] = (spec.KEY_COL),
-                order: str = spec.ORDER_COL) -> DataFrame:
+def _list(cols) -> list[str]:
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
+def dedup_first(df: DataFrame, keys: Sequence[str] | str = spec.KEY_COL,
+                order: Sequence[str] | str = spec.ORDER_COL) -> DataFrame:
     """Keep the row with the lowest ``order`` per key; NULL keys form one group.
 
     ``row_number() == 1`` is planned with a partial WindowGroupLimit before the
@@ -25,8 +29,7 @@ def dedup_first(df: DataFrame, keys: Sequence[str] = (spec.KEY_COL),
     key holding a third of the table costs one row per input split, not a
     third of the table in one reducer.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).asc())
+    w = Window.partitionBy(*_list(keys)).orderBy(*[F.col(c).asc() for c in _list(order)])
     return (df.withColumn("_first_rank", F.row_number().over(w))
               .where(F.col("_first_rank") == 1).drop("_first_rank"))
 
@@ -72,7 +75,8 @@ def encode_ordinal(df: DataFrame, col: str = "risk_level", levels=spec.RISK_LEVE
     return df.withColumn(out, C.encode_levels(col, levels))
 
 
-def clean_records(raw: DataFrame, key: str = spec.KEY_COL, order: str = spec.ORDER_COL,
+def clean_records(raw: DataFrame, key: str = spec.KEY_COL,
+                  order: Sequence[str] | str = spec.ORDER_COL,
                   label: str = spec.LABEL_COL) -> DataFrame:
     """Dedup, then drop blank labels, then impossible ages and BMIs, then clamp and encode."""
     out = dedup_first(raw, [key], order)

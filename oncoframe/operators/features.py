@@ -31,14 +31,18 @@ def flag_at_least(df: DataFrame, col: str = "age", threshold=spec.SENIOR_AGE,
     return df.withColumn(out, C.flag_at_least(col, threshold))
 
 
-def derive_features(cleaned: DataFrame, order: str = spec.ORDER_COL) -> DataFrame:
-    """Project cleaned rows to the feature table and add the five training-time features."""
-    base = [order] + [c for c in spec.FEATURE_COLUMNS[1:] if c not in spec.DERIVED_COLUMNS]
+def derive_features(cleaned: DataFrame, keys=(spec.ORDER_COL,)) -> DataFrame:
+    """Project cleaned rows to the feature table and add the five training-time features.
+
+    ``keys`` are the row-identifying columns carried in front (the load order).
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    base = keys + [c for c in spec.FEATURE_COLUMNS[1:] if c not in spec.DERIVED_COLUMNS]
     out = cleaned.select(*base)
     out = add_sums(out)
     out = bucketize(out)
     out = flag_at_least(out)
-    return out.select(order, *spec.FEATURE_COLUMNS[1:])
+    return out.select(*keys, *spec.FEATURE_COLUMNS[1:])
 
 
 def derive_for_scoring(df: DataFrame) -> DataFrame:

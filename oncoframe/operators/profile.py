@@ -117,3 +117,53 @@ def head(df: DataFrame, order: str = spec.ORDER_COL, limit: int = 20) -> DataFra
     """
     ordered = df.orderBy(F.col(order).asc())
     return ordered if limit < 0 else ordered.limit(limit)
+
+
+def raw_profile(raw: DataFrame, label: str = spec.LABEL_COL, key: str = spec.KEY_COL) -> DataFrame:
+    """Every raw-table profile as one long table ``(report, group_key, metric, value)``.
+
+    Three scans instead of eight: one global aggregate (row count, NULL counts,
+    numeric summary), one grouping-sets aggregate for the low-cardinality
+    breakdowns (label, label x gender, age group, risk level) and one for
+    duplicate keys. Partial aggregation keeps each shuffle to one row per
+    group and input split.
+    """
+    nulls = (("patient_id", "null_patient_id"), ("cancer_type", "null_cancer_type"),
+             ("age", "null_age"), ("gender", "null_gender"), ("smoking", "null_smoking"),
+             ("bmi", "null_bmi"), ("overall_risk_score", "null_risk_score"))
+    stats = (("avg", "age", "avg_age", 2), ("min", "age", "min_age", None),
+             ("max", "age", "max_age", None), ("avg", "bmi", "avg_bmi", 2),
+             ("avg", "overall_risk_score", "avg_risk_score", 4), ("avg", "smoking", "avg_smoking", 2))
+    g = raw.agg(F.count(F.lit(1)).alias("total_rows"),
+                *[F.count_if(F.col(c).isNull()).alias(o) for c, o in nulls],
+                *[(C.round_half_up(F.avg(c), d) if k == "avg" else {"min": F.min, "max": F.max}[k](c))
+                  .alias(o) for k, c, o, d in stats])
+    metrics = ["total_rows"] + [o for _, o in nulls] + [o for _, _, o, _ in stats]
+    overall = g.select(F.inline(F.array(*[
+        F.struct(F.lit("overall" if m == "total_rows" else ("null_profile" if m.startswith("null_")
+                                                             else "numeric_summary")).alias("report"),
+                 F.lit(None).cast("string").alias("group_key"), F.lit(m).alias("metric"),
+                 F.col(m).cast("double").alias("value")) for m in metrics])))
+    with_group = raw.select(label, "gender", "risk_level", age_group("age").alias("age_group"))
+    sets = with_group.groupingSets(
+        [[label], [label, "gender"], ["age_group"], ["risk_level"]],
+        label, "gender", "age_group", "risk_level").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid"))
+    total = F.sum(F.when(F.col("report") == "label_distribution", F.col("count"))).over(_whole())
+    grouped = sets.select(
+        F.when(F.col("gid") == 0b0111, "label_distribution").when(F.col("gid") == 0b0011, "label_gender")
+         .when(F.col("gid") == 0b1101, "age_group").otherwise("risk_level").alias("report"),
+        F.when(F.col("gid") == 0b0111, F.col(label))
+         .when(F.col("gid") == 0b0011, F.concat_ws("|", F.coalesce(F.col(label), F.lit("<NULL>")),
+                                                   F.col("gender").cast("string")))
+         .when(F.col("gid") == 0b1101, F.col("age_group")).otherwise(F.col("risk_level"))
+        .alias("group_key"), "count")
+    grouped = grouped.withColumn("pct", C.round_half_up(F.col("count") * F.lit(100.0) / total, 2))
+    breakdowns = grouped.select("report", "group_key", F.inline(F.array(
+        F.struct(F.lit("count").alias("metric"), F.col("count").cast("double").alias("value")),
+        F.struct(F.lit("pct").alias("metric"), F.col("pct").alias("value")))))
+    breakdowns = breakdowns.where((F.col("metric") == "count") | (F.col("report") == "label_distribution"))
+    dups = duplicate_keys(raw, [key]).select(
+        F.lit("duplicate_keys").alias("report"), F.col(key).cast("string").alias("group_key"),
+        F.lit("occurrences").alias("metric"), F.col("occurrences").cast("double").alias("value"))
+    return overall.unionByName(breakdowns).unionByName(dups)
