@@ -124,21 +124,15 @@ def safe_div(num: Column, den: Column) -> Column:
 
 
 def shortest_double_text(c: str | Column) -> Column:
-    """Shortest decimal text that reads back to the same double, with a point.
+    """Shortest decimal text that reads back to the same double, always with a point.
 
-    Spark's double-to-string cast gives the shortest round-trip digits; it
-    switches to exponent notation outside [1e-3, 1e7), which is rewritten as a
-    plain decimal here.
+    Spark's double-to-string cast already gives the shortest round-trip digits
+    but switches to exponent form below 1e-3 and from 1e7 on; those values are
+    rewritten through a decimal cast (which starts from the same shortest
+    digits) with trailing zeros removed.
     """
     x = col(c)
     s = x.cast("string")
-    plain = F.regexp_replace(
-        F.format_number(x, 20).cast("string"), ",", "")
-    # Exponent forms are rare (|x| < 1e-3 or >= 1e7); fall back to a
-    # BigDecimal rendering without the exponent via decimal cast.
-    as_dec = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    has_exp = s.contains("E")
-    return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(~has_exp, s) \
-        .otherwise(F.coalesce(as_dec, plain))
+    plain = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), "0+$", ""),
+                             r"\.$", ".0")
+    return F.when(s.contains("E"), plain).otherwise(s)

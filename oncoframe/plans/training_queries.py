@@ -19,7 +19,7 @@ from oncoframe.plans.cleaning_queries import feature_rows
 from oncoframe.plans.prediction_queries import labelled_matrix_lines, metric_records, param_records
 from oncoframe.operators import evaluation as ev
 from oncoframe.sources import tables
-from oncoframe.sources.store import JobOutput, latest_run, output_root
+from oncoframe.sources.store import JobOutput, checkpointed, latest_run, output_root
 
 KEY = spec.ORDER_COL
 _FITS: dict = {}
@@ -56,7 +56,7 @@ def model_input_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- split, folds, weights ---------------------------------------------------
 def stratified_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """80/20 split per class, seed 42, exact quotas."""
-    split = sampling.split_and_folds(feature_rows(spark, sf_dir), spec.LABEL_COL, KEY,
+    split = sampling.split_and_folds(checkpointed(feature_rows(spark, sf_dir)), spec.LABEL_COL, KEY,
                                      spec.TRAINING.seed, spec.TRAINING.test_fraction,
                                      spec.TRAINING.folds)
     return split.select(KEY, spec.LABEL_COL, "is_test")
