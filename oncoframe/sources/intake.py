@@ -138,3 +138,20 @@ def quarantine(lines: DataFrame) -> DataFrame:
     """Data lines that do not parse, with the first reason."""
     p = parse_lines(lines)
     return p.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+
+
+def read_csv_lines(spark, path: str) -> DataFrame:
+    """CSV files under ``path`` as (line_id, file_name, line_no, line) rows, ready for parsing.
+
+    Each file is read whole (one row per file; an intake file is bounded in
+    size) and split into lines, so line numbers are exact without a global
+    sort. Line ends are ``\\n`` or ``\\r\\n``; a final empty line after the last
+    line end is not a line.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    lines = files.select("file_name", F.posexplode(
+        F.split(F.regexp_replace("value", r"(\r?\n)$", ""), r"\r?\n")).alias("pos", "line"))
+    return lines.select(
+        F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
+        (F.col("pos") + 1).cast("long").alias("line_no"), "line")

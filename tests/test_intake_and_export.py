@@ -136,3 +136,14 @@ def test_export_round_trip(spark, sf01):
     raw_lines = [r["line"] for r in lines.collect()]
     assert any('," Lung",' in x for x in raw_lines)
     assert all(",," not in x or True for x in raw_lines)
+
+
+def test_csv_files_read_as_lines(spark, tmp_path):
+    # A made-up intake file: BOM header, a quoted label with a comma, a missing token.
+    text = '﻿Patient ID,Cancer Type,Age\r\n1,"Lung, left",NA\r\n\r\n2,Skin,40\r\n'
+    (tmp_path / "a.csv").write_text(text, encoding="utf-8")
+    lines = intake.read_csv_lines(spark, str(tmp_path))
+    assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4]
+    rows = intake.parsed_rows(lines).orderBy("line_no").collect()
+    assert [(r["patient_id"], r["cancer_type"], r["age"]) for r in rows] == \
+        [(1, "Lung, left", None), (2, "Skin", 40)]
