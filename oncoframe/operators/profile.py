@@ -155,7 +155,8 @@ def raw_profile(raw: DataFrame, label: str = spec.LABEL_COL, key: str = spec.KEY
          .when(F.col("gid") == 0b1101, "age_group").otherwise("risk_level").alias("report"),
         F.when(F.col("gid") == 0b0111, F.col(label))
          .when(F.col("gid") == 0b0011, F.concat_ws("|", F.coalesce(F.col(label), F.lit("<NULL>")),
-                                                   F.col("gender").cast("string")))
+                                                   F.coalesce(F.col("gender").cast("string"),
+                                                              F.lit("<NULL>"))))
          .when(F.col("gid") == 0b1101, F.col("age_group")).otherwise(F.col("risk_level"))
         .alias("group_key"), "count")
     grouped = grouped.withColumn("pct", C.round_half_up(F.col("count") * F.lit(100.0) / total, 2))

@@ -246,19 +246,22 @@ def served_bundle(spark: SparkSession, sf_dir: str):
 
 
 def save_and_reload_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Reload the served bundle and re-score the held-out rows; one row per test row.
+    """Write the served bundle to a new location, load it back, and score the held-out rows.
 
-    Columns: the version, key, probabilities from the fitted model and from the
-    reloaded bundle, and whether they agree.
+    One row per test row: the version, the key, the probabilities of the served
+    model and of the reloaded copy, and whether they agree (within 1e-12).
     """
     fitted, manifest = served_bundle(spark, sf_dir)
+    out = JobOutput(spark, f"{output_root(spark)}/save_and_reload_bundle/{_tag(sf_dir)}")
+    training.save_bundle(spark, fitted, out.path("bundle"), manifest["metrics"])
+    out.tables.append("bundle")
+    out.commit()
+    reloaded, _ = training.load_bundle(spark, out.path("bundle"))
     _, split = _split(spark, sf_dir)
     test = split.where(F.col("is_test"))
-    reloaded = training.predict_rows(fitted, test).select(KEY, F.col("probabilities").alias("p_reloaded"))
-    cand = training.Candidate(**manifest["candidate"])
-    original = training.predict_rows(_fit(spark, sf_dir, cand), test).select(KEY, "probabilities")
-    both = original.join(reloaded, KEY)
-    return both.select(F.lit(manifest["model_version"]).alias("model_version"), KEY,
-                       "probabilities", "p_reloaded",
-                       F.forall(F.zip_with("probabilities", "p_reloaded", lambda a, b: F.abs(a - b) < 1e-9),
-                                lambda x: x).alias("same"))
+    a = training.predict_rows(fitted, test).select(KEY, "probabilities")
+    b = training.predict_rows(reloaded, test).select(KEY, F.col("probabilities").alias("p_reloaded"))
+    same = F.forall(F.zip_with("probabilities", "p_reloaded", lambda x, y: F.abs(x - y) <= 1e-12),
+                    lambda ok: ok)
+    return a.join(b, KEY).select(F.lit(manifest["model_version"]).alias("model_version"), KEY,
+                                 "probabilities", "p_reloaded", same.alias("same"))
