@@ -14,7 +14,7 @@ from oncoframe import spec
 from oncoframe.functions import columns as C
 from oncoframe.operators import evaluation as ev
 from oncoframe.sources import tables
-from oncoframe.sources.store import JobOutput, output_root
+from oncoframe.sources.store import JobOutput, checkpointed, output_root
 
 GROUP = ["model_version"]
 
@@ -87,7 +87,14 @@ def scored(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _per_class(spark, sf_dir):
-    grid = ev.confusion_counts(confirmed(spark, sf_dir), GROUP, "actual_type", "predicted_type")
+    """The confusion grid, materialised once, and the per-class metrics derived from it.
+
+    The grid has versions x classes^2 rows however large the log is; the
+    checkpoint makes the reports that branch off it (per class, macro,
+    weighted, summary) read that small table instead of re-scanning the log.
+    """
+    grid = checkpointed(ev.confusion_counts(confirmed(spark, sf_dir), GROUP,
+                                            "actual_type", "predicted_type"))
     return grid, ev.per_class(grid, GROUP)
 
 
