@@ -146,3 +146,15 @@ def run_data_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def latest_features(spark: SparkSession, job: str = "build_feature_table") -> DataFrame:
     """The feature table of a job's newest committed run."""
     return read_committed(spark, output_root(spark) + "/" + job, "features")
+
+
+# --- intake_file_summary -----------------------------------------------------
+def intake_file_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per intake file: non-empty data lines, parsed rows, and quarantined lines by reason."""
+    p = intake.parse_lines(tables.intake_lines(spark, sf_dir))
+    return p.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"),
+        F.count_if(F.col("reason").isNull()).alias("parsed"),
+        F.count_if(F.col("reason") == "malformed").alias("malformed"),
+        F.count_if(F.col("reason") == "field_count").alias("field_count"),
+        F.count_if(F.col("reason") == "bad_number").alias("bad_number"))

@@ -350,3 +350,29 @@ def run_param_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     records = param_records(tables.model_candidates(spark, sf_dir))
     records.write.mode("append").parquet(output_root(spark) + "/run_log/params")
     return records
+
+
+# --- accuracy_by_month ---------------------------------------------------------
+ACCURACY_BY_MONTH_SQL = f"""WITH p AS (
+  SELECT DISTINCT * FROM prediction_log WHERE actual_type IS NOT NULL AND predicted_type IS NOT NULL)
+SELECT model_version, CAST(date_trunc('month', scored_at AT TIME ZONE 'UTC') AS DATE) AS month,
+  count(*) AS n, count(*) FILTER (WHERE predicted_type = actual_type) AS correct,
+  {_r("count(*) FILTER (WHERE predicted_type = actual_type) / count(*)")} AS accuracy
+FROM p GROUP BY ALL"""
+
+
+def accuracy_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per model version and calendar month (UTC) of scoring: confirmed predictions and accuracy.
+
+    A served model's accuracy drifting month over month is the first sign that
+    the incoming records no longer look like its training data.
+    """
+    log = _log(spark, sf_dir).select("pred_id", "model_version", "scored_at", "actual_type",
+                                     "predicted_type")
+    p = (log.where(F.col("actual_type").isNotNull() & F.col("predicted_type").isNotNull())
+            .dropDuplicates(["pred_id"]))
+    month = F.to_date(F.date_trunc("month", F.from_utc_timestamp(F.col("scored_at"), "UTC")))
+    return p.groupBy("model_version", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("predicted_type") == F.col("actual_type")).alias("correct")) \
+        .withColumn("accuracy", C.round_half_up(F.col("correct") / F.col("n"), 4))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(v):
         return bool(v)
     if isinstance(v, (int, float, np.integer, np.floating)):
         return None if math.isnan(v) else round(float(v), 9)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if isinstance(v, np.ndarray):

@@ -147,3 +147,10 @@ def test_csv_files_read_as_lines(spark, tmp_path):
     rows = intake.parsed_rows(lines).orderBy("line_no").collect()
     assert [(r["patient_id"], r["cancer_type"], r["age"]) for r in rows] == \
         [(1, "Lung, left", None), (2, "Skin", 40)]
+
+
+def test_intake_file_summary_adds_up(spark, sf01):
+    s = jobs.intake_file_summary(spark, sf01).collect()
+    for r in s:
+        assert r["data_lines"] == r["parsed"] + r["malformed"] + r["field_count"] + r["bad_number"]
+    assert sum(r["parsed"] for r in s) == intake.parsed_rows(tables.intake_lines(spark, sf01)).count()

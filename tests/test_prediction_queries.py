@@ -80,3 +80,10 @@ def test_small_auc_case_with_ties(spark):
     aucs = {r["cls"]: r["auc"] for r in per_cls.collect()}
     assert aucs == pytest.approx({"0": 7 / 9, "1": 15 / 16, "2": 1.0})
     assert round(weighted.first()["roc_auc_ovr"], 4) == 0.8681
+
+
+def test_accuracy_by_month_matches_sql(spark, sf01):
+    assert_same(pq.accuracy_by_month(spark, sf01), duck(sf01, pq.ACCURACY_BY_MONTH_SQL))
+    total = pq.accuracy_by_month(spark, sf01).groupBy("model_version").sum("n").collect()
+    per_version = {r["model_version"]: r["n"] for r in pq.prediction_accuracy(spark, sf01).collect()}
+    assert {r["model_version"]: r["sum(n)"] for r in total} == per_version
