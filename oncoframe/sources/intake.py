@@ -98,33 +98,35 @@ def _value(text: Column, name: str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its typed raw columns and ``reason`` (NULL when parsed).
 
-    Header rows are joined to data rows on ``file_name``; a file holds a
-    bounded number of lines, so the join has no hot key. Field lookup by
-    header name and the number checks are higher-order functions over one
-    array per line, which keeps the generated code small; the split sits
-    behind a one-row generator so filters on ``reason`` do not copy the
-    regular expressions into every column.
+    Each raw column's position is resolved once per file on the header side
+    (one row per file), then joined to the data lines on ``file_name``; a file
+    holds a bounded number of lines, so the join has no hot key. Fields are
+    then read by position with plain expressions that stay in generated code.
+    The split and the field texts sit behind a one-row generator so that
+    filters on ``reason`` do not copy the regular expressions into every column.
     """
-    h = headers(lines).select("file_name", "names")
+    h = headers(lines).select(
+        "file_name", F.size("names").alias("_width"),
+        *[F.array_position("names", n).cast("int").alias(f"_p_{n}") for n in spec.RAW_FIELDS])
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = data.join(h, "file_name", "left").select(
-        "file_name", "line_no", F.col("names").alias("_names"),
+        "file_name", "line_no", "_width", *[f"_p_{n}" for n in spec.RAW_FIELDS],
         split_fields(F.col("line")).alias("_fields"))
-    wanted = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(_kind(n)).alias("kind"))
-                       for n in spec.RAW_FIELDS])
-
-    def lookup(w):
-        pos = F.array_position(F.col("_names"), w["name"]).cast("int")
-        text = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
-        return F.struct(F.when(~text.isin(*spec.MISSING_TOKENS), text).alias("text"),
-                        w["kind"].alias("kind"))
+
+    def text(n):
+        pos = F.col(f"_p_{n}")
+        t = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+        return F.when(~t.isin(*spec.MISSING_TOKENS), t).alias(f"_t_{n}")
     staged = joined.select("file_name", "line_no", F.inline(F.array(F.struct(
-        F.col("_names"), F.col("_fields"), F.transform(wanted, lookup).alias("_texts")))))
-    any_bad = F.exists("_texts", lambda t: t["text"].isNotNull() & ~_is_number(t["text"], t["kind"]))
+        "_width", F.col("_fields"), *[text(n) for n in spec.RAW_FIELDS]))))
+    bad = F.lit(False)
+    for n in spec.RAW_FIELDS:
+        t = F.col(f"_t_{n}")
+        bad = bad | (t.isNotNull() & ~_is_number(t, F.lit(_kind(n))))
     reason = (F.when(F.col("_fields").isNull(), F.lit("malformed"))
-               .when(F.size("_fields") != F.size("_names"), F.lit("field_count"))
-               .when(any_bad, F.lit("bad_number")))
-    cols = [_value(F.col("_texts")[i]["text"], n).alias(n) for i, n in enumerate(spec.RAW_FIELDS)]
+               .when(F.size("_fields") != F.col("_width"), F.lit("field_count"))
+               .when(bad, F.lit("bad_number")))
+    cols = [_value(F.col(f"_t_{n}"), n).alias(n) for n in spec.RAW_FIELDS]
     return staged.select("file_name", "line_no", *cols, reason.alias("reason"))
 
 
