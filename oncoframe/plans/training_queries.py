@@ -8,6 +8,7 @@ same model); a query that needs a fit another query already made reuses it.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from oncoframe.sources import tables
 from oncoframe.sources.store import JobOutput, checkpointed, latest_run, output_root
 
 KEY = spec.ORDER_COL
+CONCURRENT_FITS = 8
 _FITS: dict = {}
 _SPLITS: dict = {}
 
@@ -141,16 +143,31 @@ def cross_validate_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records
 
 
-def _cv_scores(spark, sf_dir):
+def _cv_scores(spark, sf_dir, with_final: bool = False):
+    """Fold scores of every candidate (and optionally the final fits), all fitted concurrently.
+
+    Every (candidate, fold) fit and every final fit is independent, so they
+    are submitted together to one thread pool as concurrent Spark jobs; the
+    wall time approaches that of the slowest candidate rather than the sum.
+    """
     classes, split = _split(spark, sf_dir)
     train = split.where(~F.col("is_test"))
-    out = []
-    for cand in _candidates(spark, sf_dir):
-        key = (id(spark), _tag(sf_dir), cand.model_version, "cv")
-        if key not in _FITS:
-            _FITS[key] = training.cross_validate(train, classes, cand, spec.TRAINING.folds)
-        out.append((cand, _FITS[key]))
-    return out
+    cands = _candidates(spark, sf_dir)
+    folds = spec.TRAINING.folds
+    # Most expensive first, so the longest chain of rounds starts at once.
+    by_cost = sorted(cands, key=lambda c: (c.family != "boosted_trees", -c.n_trees * 2 ** c.max_depth))
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        pending = {}
+        for cand in by_cost:
+            key = (id(spark), _tag(sf_dir), cand.model_version, "cv")
+            if key not in _FITS:
+                pending[key] = [pool.submit(training.fold_score, train, classes, cand, k)
+                                for k in range(1, folds + 1)]
+            if with_final:
+                pool.submit(_fit, spark, sf_dir, cand)
+        for key, futures in pending.items():
+            _FITS[key] = [f.result() for f in futures]
+    return [(c, _FITS[(id(spark), _tag(sf_dir), c.model_version, "cv")]) for c in cands]
 
 
 # --- evaluation, selection, bundle ------------------------------------------
@@ -187,7 +204,7 @@ def train_and_select_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     out = JobOutput(spark, f"{output_root(spark)}/train_and_select_model/{_tag(sf_dir)}")
     cands = _candidates(spark, sf_dir)
-    cv = dict((c.model_version, s) for c, s in _cv_scores(spark, sf_dir))
+    cv = dict((c.model_version, s) for c, s in _cv_scores(spark, sf_dir, with_final=True))
     results, evals = [], {}
     for cand in cands:
         fitted, pred, grid, pc, summ, auc = _evaluate(spark, sf_dir, cand)
