@@ -67,7 +67,7 @@ def parse_value(text, name):
     return (int(m.group(1)), False) if m else (None, True)
 
 
-def reference_parse(path):
+def plain_parse(path):
     t = pq.read_table(path).to_pylist()
     headers = {r["file_name"]: [norm(x) for x in split_line(r["line"].lstrip("﻿"))]
                for r in t if r["line_no"] == 1}
@@ -94,9 +94,9 @@ def reference_parse(path):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_intake_parse_matches_reference(spark, folder):
+def test_intake_parse_matches_plain_reading(spark, folder):
     sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    expected = reference_parse(tables.table_path(sf_dir, "intake_lines"))
+    expected = plain_parse(tables.table_path(sf_dir, "intake_lines"))
     got = intake.parse_lines(tables.intake_lines(spark, sf_dir)).collect()
     assert len(got) == len(expected)
     for r in got:
