@@ -59,18 +59,23 @@ def export_feature_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 INTAKE_ORDER = ["file_name", "line_no"]
 
 
+def _write_parsed(out: JobOutput, lines: DataFrame) -> str:
+    """Parse once; one write holds both outcomes as partitions ``outcome=parsed|quarantined``."""
+    parsed = intake.parse_lines(lines).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), "parsed").otherwise("quarantined"))
+    return out.write(parsed, "intake_rows", partition_by="outcome")
+
+
 def ingest_intake_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Parse intake CSV lines into typed raw rows; write them and the quarantine, committed."""
-    lines = tables.intake_lines(spark, sf_dir)
+    """Parse intake CSV lines into typed raw rows and a quarantine, written once and committed.
+
+    The typed raw table is the ``outcome=parsed`` partition and the quarantine
+    (file_name, line_no, reason) the ``outcome=quarantined`` partition.
+    """
     out = JobOutput(spark, output_root(spark) + "/ingest_intake_files")
-    parsed = intake.parse_lines(lines)
-    parsed_path = out.write(parsed, "parsed_lines")
-    stored = spark.read.parquet(parsed_path)
-    out.write(stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"),
-              "quarantine")
-    raw_path = out.write(stored.where(F.col("reason").isNull()).drop("reason"), "raw_rows")
+    path = _write_parsed(out, tables.intake_lines(spark, sf_dir))
     out.commit()
-    return spark.read.parquet(raw_path)
+    return spark.read.parquet(path).where(F.col("outcome") == "parsed").drop("reason", "outcome")
 
 
 def intake_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -87,11 +92,8 @@ def build_features_from_intake_files(spark: SparkSession, sf_dir: str) -> DataFr
     """Full refresh from intake CSV lines to the feature table, keyed by (file_name, line_no)."""
     lines = tables.intake_lines(spark, sf_dir)
     out = JobOutput(spark, output_root(spark) + "/build_features_from_intake_files")
-    parsed_path = out.write(intake.parse_lines(lines), "parsed_lines")
-    stored = spark.read.parquet(parsed_path)
-    out.write(stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason"),
-              "quarantine")
-    raw = stored.where(F.col("reason").isNull()).drop("reason")
+    path = _write_parsed(out, lines)
+    raw = spark.read.parquet(path).where(F.col("outcome") == "parsed").drop("reason", "outcome")
     cleaned_path = out.write(cleaning.clean_records(raw, order=INTAKE_ORDER), "cleaned")
     feats = features.derive_features(spark.read.parquet(cleaned_path), keys=INTAKE_ORDER)
     feats_path = out.write(feats, "features")

@@ -50,14 +50,16 @@ def validated(spark: SparkSession, sf_dir: str) -> DataFrame:
 def validate_scoring_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct request with ``accepted`` and the violated fields in contract order.
 
-    Also writes the accepted and rejected requests as two committed tables.
+    Validation runs once; the accepted and rejected requests are the two
+    partitions (``accepted=true|false``) of one committed write.
     """
     v = validated(spark, sf_dir)
     out = JobOutput(spark, output_root(spark) + "/validate_scoring_requests")
-    out.write(v.where("accepted").select("request_id", *spec.REQUEST_FIELD_NAMES), "accepted")
-    out.write(v.where(~F.col("accepted")).select("request_id", "errors"), "rejected")
+    path = out.write(v.select("request_id", "errors", *spec.REQUEST_FIELD_NAMES, "accepted"),
+                     "requests", partition_by="accepted")
     out.commit()
-    return v.select("request_id", "accepted", "errors")
+    return spark.read.parquet(path).select(
+        "request_id", F.col("accepted").cast("boolean").alias("accepted"), "errors")
 
 
 # --- request_rejection_summary -----------------------------------------------

@@ -60,9 +60,12 @@ class JobOutput:
     def path(self, table: str) -> str:
         return f"{self.base}/run={self.run_id}/{table}"
 
-    def write(self, df: DataFrame, table: str, fmt: str = "parquet", **options) -> str:
+    def write(self, df: DataFrame, table: str, fmt: str = "parquet", partition_by=None,
+              **options) -> str:
         p = self.path(table)
         w = df.write.mode("errorifexists").format(fmt)
+        if partition_by:
+            w = w.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
         for k, v in options.items():
             w = w.option(k, v)
         w.save(p)
