@@ -101,10 +101,18 @@ def _candidates(spark, sf_dir, family=None):
     return [c for c in cands if family is None or c.family == family]
 
 
+def _fit_all(spark, sf_dir, cands) -> None:
+    """Fit the given candidates on the training part as concurrent jobs (cached per session)."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        for f in [pool.submit(_fit, spark, sf_dir, c) for c in cands]:
+            f.result()
+
+
 def _test_predictions(spark, sf_dir, family) -> DataFrame:
     classes, split = _split(spark, sf_dir)
     test = split.where(F.col("is_test"))
     out = None
+    _fit_all(spark, sf_dir, _candidates(spark, sf_dir, family))
     for cand in _candidates(spark, sf_dir, family):
         pred = training.predict_rows(_fit(spark, sf_dir, cand), test).select(
             F.lit(cand.model_version).alias("model_version"), KEY,
@@ -126,6 +134,7 @@ def fit_boosted_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boosting_loss_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Training log loss after each round of every boosted candidate."""
     rows = []
+    _fit_all(spark, sf_dir, _candidates(spark, sf_dir, "boosted_trees"))
     for cand in _candidates(spark, sf_dir, "boosted_trees"):
         curve = _fit(spark, sf_dir, cand).boosted.loss_curve
         rows += [(cand.model_version, i + 1, float(v)) for i, v in enumerate(curve)]
