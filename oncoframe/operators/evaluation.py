@@ -91,21 +91,26 @@ def _auc_weighted(per_class_auc: DataFrame, group: Sequence[str]) -> DataFrame:
             .agg((F.sum(F.col("auc") * F.col("P")) / F.sum("P")).alias("roc_auc_ovr")))
 
 
-def roc_auc_exact(scores: DataFrame, group: Sequence[str], buckets: int = 4096) -> DataFrame:
+def roc_auc_exact(scores: DataFrame, group: Sequence[str], buckets: int = 1 << 20) -> DataFrame:
     """Exact one-vs-rest AUC per (group, class), ties counting half, and the positive-weighted mean.
 
     AUC_c = sum over distinct scores s of pos(s) * (neg(< s) + neg(s) / 2) / (P * N).
     The running count neg(< s) is split in two so no single task holds a whole
     class: scores are first pre-aggregated to one row per distinct value, cut
     into ``buckets`` value ranges whose negative totals give each range's
-    offset (a small window over at most ``buckets`` rows per class), and the
-    running sum inside a range is a window partitioned by that range.
+    offset (a window over at most ``buckets`` rows per class), and the
+    running sum inside a range is a window partitioned by that range. Ranges
+    are equal steps of sqrt(sqrt(score)), which keeps the order of scores and
+    spreads the many tiny probabilities a confident model produces over many
+    ranges; ``buckets`` should be a power of two.
     Returns (per-class table, weighted table).
     """
     g = list(group) + ["cls"]
     by_score = scores.groupBy(*g, "score").agg(
         F.count_if(F.col("is_pos")).alias("pos"), F.count_if(~F.col("is_pos")).alias("neg"))
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1))
+    # sqrt is correctly rounded, hence monotone; scaling by a power of two is exact.
+    spread = F.sqrt(F.sqrt(F.greatest(F.col("score"), F.lit(0.0))))
+    bucket = F.least(F.greatest(F.floor(spread * buckets), F.lit(0)), F.lit(buckets - 1))
     by_score = by_score.withColumn("bucket", bucket.cast("long"))
     offsets = (by_score.groupBy(*g, "bucket").agg(F.sum("neg").alias("bneg"))
                .withColumn("offset", F.coalesce(F.sum("bneg").over(
