@@ -9,7 +9,6 @@ both to remove the skew.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from oncoframe import spec
 from oncoframe.functions import columns as C

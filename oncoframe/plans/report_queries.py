@@ -7,7 +7,6 @@ the feature table. ``*_SQL`` constants state each result in DuckDB SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from oncoframe import spec
 from oncoframe.operators import profile

@@ -10,7 +10,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from oncoframe import spec
 from oncoframe.plans import cleaning_queries as cq
