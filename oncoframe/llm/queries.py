@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoframe.llm import fingerprints, secret_ledger, source_mix, url_rules
+from oncoframe.llm import fingerprints, ngram_join, secret_ledger, source_mix, toxicity, url_rules
+from oncoframe.llm.common import fold_of
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +34,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, by rule or by its aliases."""
     return url_rules.judge_urls(table(spark, folder, "pages"))
+
+
+def shared_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined where their distinct three-word shingles agree to nine tenths."""
+    return ngram_join.ngram_components(table(spark, folder, "documents"), n=3, percent=90)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from two thirds of the labels."""
+    documents, held_out = table(spark, folder, "documents"), fold_of("doc_id", 3) == 1
+    model = toxicity.fit_toxicity(documents, table(spark, folder, "labels").where(~held_out))
+    scores = toxicity.score_toxicity(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
