@@ -130,16 +130,14 @@ def join_leaf(percent: int) -> Callable:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node").reset_index(drop=True)
         every = np.arange(len(rows))
-        out = linked(rows, every, every, percent)
+        found = [linked(rows, every, every, percent)]
         if rows["split"][0]:
             bits, sizes = np.stack([bitmap(t) for t in rows["tokens"]]), rows["tokens"].map(len)
-            node = {"family": rows["family"][0], "leaf": rows["leaf"][0], "low": sizes.min(), "high": sizes.max(), "fewest": bits.sum(1).min(), "bits": np.packbits(bits.any(0)).view(np.int64)}
-            # Nullable integers keep all 64 bits of the ids beside missing values.
-            out = pd.concat([out.astype("Int64"), pd.DataFrame([node])])
+            node = {"family": rows["family"][0], "leaf": rows["leaf"][0], "low": sizes.min(), "high": sizes.max(), "fewest": bits.sum(1).min()}
+            found.append(pd.DataFrame([node | {"bits": np.packbits(bits.any(0)).view(np.int64)}]))
+        # Nullable integers keep all 64 bits of the ids beside missing values.
         whole = ("a", "b", "family", "leaf", "low", "high", "fewest")
-        out = out.reindex(columns=[*whole, "bits"]).astype(dict.fromkeys(whole, "Int64"))
-        out["bits"] = out["bits"].astype(object).where(out["bits"].notna(), None)
-        return out
+        return pd.concat([f.reindex(columns=[*whole, "bits"]).astype(dict.fromkeys(whole, "Int64") | {"bits": object}) for f in found]).replace({"bits": {np.nan: None}})
     return run
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoframe.llm import fingerprints, ngram_join, secret_ledger, source_mix, toxicity, url_rules
+from oncoframe.llm import fingerprints, language_id, lm_scoring, ngram_join, piece_codec, secret_ledger, source_mix, toxicity, url_rules
 from oncoframe.llm.common import fold_of
 
 
@@ -47,3 +47,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents, table(spark, folder, "labels").where(~held_out))
     scores = toxicity.score_toxicity(documents, model)
     return scores.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's piece ids, how many they are, and whether they decode to the text."""
+    documents = table(spark, folder, "documents")
+    coded = piece_codec.PieceCodec(spark).encode(documents)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability, learned from four fifths of them, beside that of smoothed counts."""
+    documents, held_out = table(spark, folder, "documents"), fold_of("doc_id", 5) == 1
+    scores = lm_scoring.score_documents(documents, documents.where(~held_out), lm_scoring.read_vocabulary())
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from the labels of three quarters of them."""
+    documents, held_out = table(spark, folder, "documents"), fold_of("doc_id", 4) == 2
+    network = language_id.fit_language_network(documents.where(~held_out))
+    found = language_id.identify_languages(documents, network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
