@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoframe.llm import fingerprints, language_id, lm_scoring, ngram_join, piece_codec, secret_ledger, source_mix, toxicity, url_rules
+from oncoframe.llm import embedding_neighbors, fingerprints, language_id, lm_scoring, ngram_join, piece_codec, secret_ledger, source_mix, toxicity, url_rules
 from oncoframe.llm.common import fold_of
 
 
@@ -69,3 +69,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language_id.fit_language_network(documents.where(~held_out))
     found = language_id.identify_languages(documents, network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's near-copies of its label: how many, the group's smallest id, and whether it stays."""
+    return embedding_neighbors.near_copies(table(spark, folder, "embeddings"))

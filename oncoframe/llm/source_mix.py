@@ -89,5 +89,16 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, max_passes: int = MAX_PAS
                     F.coalesce(F.floor(F.col("words") / F.col("cell")).cast("long") * F.col("size") + left, F.lit(0)).cast("long").alias("taken")))
 
 
+def mixed_documents(documents: DataFrame, **options) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, rounded; all columns as they were.
+
+    Rows that share an id get the copies of their average.
+    """
+    taken = mix_sources(documents, **options).where("size > 0").groupBy(F.col("doc_id").alias("_id"))
+    copies = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")).where("_copies > 0")
+    joined = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
+
+
 def same_cell() -> Column:
     return F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.shard") == F.col("q.shard"))
