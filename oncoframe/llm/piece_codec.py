@@ -111,9 +111,10 @@ class PieceCodec:
         ready = spark.sparkContext.broadcast({r["word"]: packed(r["ids"], self.bytes) for r in known.toLocalIterator()})
         key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
         texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key")).repartition("key")
-        words = texts.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)))).alias("word"))
-        rare = encode_words(words.join(F.broadcast(known.select("word")), "word", "left_anti"), ["key"], self.table, self.longest)
-        rare = rare.groupBy("key").agg(F.collect_list("word").alias("words"), F.collect_list("ids").alias("paths"))
+        # Both branches use the same columns, so that Spark moves the texts once for both.
+        words = texts.select("key", "doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)))).alias("word"))
+        rare = encode_words(words.join(F.broadcast(known.select("word")), "word", "left_anti"), ["key", "doc_id"], self.table, self.longest)
+        rare = rare.groupBy("key", "doc_id").agg(F.collect_list("word").alias("words"), F.collect_list("ids").alias("paths")).drop("doc_id")
         text_of = {i: (p.replace(SPACE, " ").encode() if i not in self.bytes.values() else bytes([int(p[3:5], 16)])) for p, i, _ in self.pieces}
         of_byte = self.bytes
 
