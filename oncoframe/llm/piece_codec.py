@@ -80,13 +80,13 @@ def encode_words(words: DataFrame, keys: list[str], pieces: DataFrame, longest:
 
 
 def frequent_words(documents: DataFrame, most: int) -> DataFrame:
-    """The words that tasks see most; a task leaves out what it sees under three times."""
+    """The words that tasks see most; a task leaves out what it sees once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, seen = re.compile(WORD_PATTERN).findall, Counter()
         for batch in batches:
             for text in batch["text"].to_pylist():
                 seen.update(find(text or ""))
-        often = {w: n for w, n in seen.items() if n > 2}
+        often = {w: n for w, n in seen.items() if n > 1}
         yield pa.RecordBatch.from_pydict({"word": pa.array(often, pa.string()), "n": pa.array(often.values(), pa.int64())})
 
     return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).select("word")
@@ -107,7 +107,7 @@ class PieceCodec:
         Null texts are empty ones, with no ids. Repeated rows and ids and null ids stay as they are.
         """
         spark = documents.sparkSession
-        known = stored(encode_words(frequent_words(documents, self.frequent), [], self.table, self.longest), "piece-words")
+        known = stored(encode_words(frequent_words(documents, self.frequent).repartition("word"), [], self.table, self.longest), "piece-words")
         ready = spark.sparkContext.broadcast({r["word"]: packed(r["ids"], self.bytes) for r in known.toLocalIterator()})
         key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
         texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key")).repartition("key")
