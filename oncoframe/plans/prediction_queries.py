@@ -371,7 +371,7 @@ def accuracy_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
                                      "predicted_type")
     p = (log.where(F.col("actual_type").isNotNull() & F.col("predicted_type").isNotNull())
             .dropDuplicates(["pred_id"]))
-    month = F.to_date(F.date_trunc("month", F.from_utc_timestamp(F.col("scored_at"), "UTC")))
+    month = F.to_date(F.date_trunc("month", F.to_utc_timestamp(F.col("scored_at"), F.current_timezone())))
     return p.groupBy("model_version", month.alias("month")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("predicted_type") == F.col("actual_type")).alias("correct")) \

@@ -22,14 +22,13 @@ from oncoframe import spec
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r'(?:[^,"][^,]*+)?'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN})"
-WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+$"
+WELL_FORMED = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # Every field of ",<line>" is a comma followed by one field, so no match is empty.
 FIELD_AFTER_COMMA = f",({_QUOTED}|{_PLAIN})"
 BOM = "﻿"
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+\.0*$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# \z, not $, which also matches before a final line end.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def unquote(field: Column) -> Column:
@@ -78,20 +77,15 @@ def _kind(name: str) -> int:
     return 0 if name in spec.STRING_FIELDS else (1 if name in spec.DOUBLE_FIELDS else 2)
 
 
-def _is_number(text: Column, kind: Column) -> Column:
-    """Whether non-missing text parses for its column kind."""
-    return F.when(kind == 0, F.lit(True)) \
-        .when(kind == 1, text.rlike(DECIMAL_TEXT)) \
-        .otherwise(text.rlike(INTEGER_TEXT) | text.rlike(WHOLE_DECIMAL_TEXT))
-
-
 def _value(text: Column, name: str) -> Column:
+    """The typed value; NULL where the text is no number of the column's kind or beyond its range."""
     kind = _kind(name)
     if kind == 0:
         return text
     if kind == 1:
-        return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?$", 1)
+        number = text.try_cast("double")
+        return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
+    digits = F.regexp_extract(text, r"^([+-]?[0-9]+)(\.0*)?\z", 1)
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
@@ -122,7 +116,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for n in spec.RAW_FIELDS:
         t = F.col(f"_t_{n}")
-        bad = bad | (t.isNotNull() & ~_is_number(t, F.lit(_kind(n))))
+        bad = bad | (t.isNotNull() & _value(t, n).isNull())
     reason = (F.when(F.col("_fields").isNull(), F.lit("malformed"))
                .when(F.size("_fields") != F.col("_width"), F.lit("field_count"))
                .when(bad, F.lit("bad_number")))
