@@ -25,6 +25,9 @@ from oncoframe.llm.common import stored
 WORD_PATTERN = r"""\x20{0,8}[^\x20\x0A.,!?;:()]{1,48}|\x20{0,8}[.,!?;:()]{1,48}|\x20{1,16}|\x0A"""
 #: At most so many words are encoded in advance and sent to all tasks.
 FREQUENT_WORDS = 400_000
+#: A task encodes about so many frequent words, or the rare words of so many characters of text: the edges
+#: of their lattices are some hundred bytes each, and stay in memory at these sizes.
+TASK_WORDS, TASK_CHARACTERS = 12_500, 4_000_000
 SPACE = "▁"
 UNKNOWN = -40.0
 
@@ -107,10 +110,11 @@ class PieceCodec:
         Null texts are empty ones, with no ids. Repeated rows and ids and null ids stay as they are.
         """
         spark = documents.sparkSession
-        known = stored(encode_words(frequent_words(documents, self.frequent).repartition("word"), [], self.table, self.longest), "piece-words")
+        known = stored(encode_words(frequent_words(documents, self.frequent).repartition(-(-self.frequent // TASK_WORDS), "word"), [], self.table, self.longest), "piece-words")
         ready = spark.sparkContext.broadcast({r["word"]: packed(r["ids"], self.bytes) for r in known.toLocalIterator()})
         key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-        texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key")).repartition("key")
+        characters = documents.agg(F.sum(F.length("text"))).first()[0] or 0
+        texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key")).repartition(1 + characters // TASK_CHARACTERS, "key")
         # Both branches use the same columns, so that Spark moves the texts once for both.
         words = texts.select("key", "doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0)))).alias("word"))
         rare = encode_words(words.join(F.broadcast(known.select("word")), "word", "left_anti"), ["key", "doc_id"], self.table, self.longest)
