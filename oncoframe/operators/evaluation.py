@@ -86,9 +86,10 @@ def class_scores(pred: DataFrame, group: Sequence[str], actual: str, probabiliti
 
 
 def _auc_weighted(per_class_auc: DataFrame, group: Sequence[str]) -> DataFrame:
-    ok = (F.col("P") > 0) & (F.col("N") > 0)
-    return (per_class_auc.where(ok).groupBy(*group)
-            .agg((F.sum(F.col("auc") * F.col("P")) / F.sum("P")).alias("roc_auc_ovr")))
+    """Mean AUC over the classes with rows on both sides; NULL for a group that has none."""
+    positives = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("P"))
+    return per_class_auc.groupBy(*group).agg(
+        F.try_divide(F.sum(F.col("auc") * positives), F.sum(positives)).alias("roc_auc_ovr"))
 
 
 def roc_auc_exact(scores: DataFrame, group: Sequence[str], buckets: int = 1 << 20) -> DataFrame:

@@ -63,8 +63,8 @@ SCORED_CTE = f"""s AS (
   SELECT model_version, cls, count(*) FILTER (WHERE is_pos) AS npos,
     count(*) FILTER (WHERE NOT is_pos) AS nneg FROM e GROUP BY ALL
 ), auc AS (
-  SELECT pn.model_version, sum(pairs.wins / nneg) / sum(npos) AS auc
-  FROM pn JOIN pairs USING (model_version, cls) WHERE npos > 0 AND nneg > 0 GROUP BY ALL
+  SELECT pn.model_version, sum(pairs.wins / nneg) / sum(npos) FILTER (WHERE nneg > 0) AS auc
+  FROM pn LEFT JOIN pairs USING (model_version, cls) GROUP BY ALL
 )"""
 
 
@@ -248,7 +248,7 @@ SELECT model_version, 'accuracy' AS metric, 0 AS step, {_r("sum(tp) / sum(suppor
 FROM f GROUP BY ALL
 UNION ALL SELECT model_version, 'f1_weighted', 0, {_r("sum(f1 * support) / sum(support)")}
 FROM f GROUP BY ALL
-UNION ALL SELECT model_version, 'roc_auc_ovr', 0, {_r("auc")} FROM auc
+UNION ALL SELECT model_version, 'roc_auc_ovr', 0, {_r("auc")} FROM auc WHERE auc IS NOT NULL
 UNION ALL SELECT model_version, cls || '_precision', 0, {_r("precision")} FROM f
 UNION ALL SELECT model_version, cls || '_recall', 0, {_r("recall")} FROM f
 UNION ALL SELECT model_version, cls || '_f1', 0, {_r("f1")} FROM f"""

@@ -82,6 +82,16 @@ def test_small_auc_case_with_ties(spark):
     assert round(weighted.first()["roc_auc_ovr"], 4) == 0.8681
 
 
+def test_auc_of_a_version_with_one_actual_class_is_null(spark):
+    from oncoframe.operators import evaluation as ev
+    df = spark.createDataFrame([("one", "0", [0.6, 0.4]), ("one", "0", [0.3, 0.7]),
+                                ("two", "0", [0.6, 0.4]), ("two", "1", [0.3, 0.7])],
+                               "g string, a string, p array<double>")
+    scores = ev.class_scores(df, ["g"], "a", "p", ["0", "1"])
+    for weighted in (ev.roc_auc_exact(scores, ["g"])[1], ev.roc_auc_binned(scores, ["g"])):
+        assert {r["g"]: r["roc_auc_ovr"] for r in weighted.collect()} == {"one": None, "two": 1.0}
+
+
 def test_accuracy_by_month_matches_sql(spark, sf01):
     assert_same(pq.accuracy_by_month(spark, sf01), duck(sf01, pq.ACCURACY_BY_MONTH_SQL))
     total = pq.accuracy_by_month(spark, sf01).groupBy("model_version").sum("n").collect()
