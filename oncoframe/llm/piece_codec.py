@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoframe.llm.common import stored
+from oncoframe.llm.common import TOKENIZERS, stored
 
 #: Words end before spaces, at line ends and between letters and punctuation; long runs are cut.
 WORD_PATTERN = r"""\x20{0,8}[^\x20\x0A.,!?;:()]{1,48}|\x20{0,8}[.,!?;:()]{1,48}|\x20{1,16}|\x0A"""
@@ -33,13 +33,13 @@ UNKNOWN = -40.0
 
 
 def read_pieces(folder: str | None = None, name: str = "piece_bpe_32k.model") -> list[tuple[str, int, float]]:
-    """(piece, id, score) of a vocabulary file; the folder defaults to TOKENIZER_DIR.
+    """(piece, id, score) of a vocabulary file; the folder defaults to TOKENIZERS.
 
     Vocabularies of merges hold ranks in place of log-probabilities; Zipf's law turns them into such.
     """
     import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder or TOKENIZERS, name))
     ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     scores = [model.get_score(i) for i in ids]
     ranked = min(s for s in scores if s > -1e6) < -1000
