@@ -59,7 +59,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log-probability, learned from four fifths of them, beside that of smoothed counts."""
     documents, held_out = table(spark, folder, "documents"), fold_of("doc_id", 5) == 1
-    scores = lm_scoring.score_documents(documents, documents.where(~held_out), lm_scoring.read_vocabulary())
+    scores = lm_scoring.score_documents(documents, ~held_out, lm_scoring.read_vocabulary())
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
