@@ -78,7 +78,7 @@ def balanced_class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- fits ----------------------------------------------------------------------
 def _split(spark, sf_dir):
-    key = (id(spark), _tag(sf_dir))
+    key = (spark.sparkContext.applicationId, _tag(sf_dir))
     if key not in _SPLITS:
         feats = feature_rows(spark, sf_dir)
         _SPLITS[key] = (prep.label_dictionary(feats), training.prepared(feats))
@@ -86,7 +86,7 @@ def _split(spark, sf_dir):
 
 
 def _fit(spark, sf_dir, cand: training.Candidate, fold=None) -> training.Fitted:
-    key = (id(spark), _tag(sf_dir), cand.model_version, fold)
+    key = (spark.sparkContext.applicationId, _tag(sf_dir), cand.model_version, fold)
     if key not in _FITS:
         classes, split = _split(spark, sf_dir)
         train = split.where(~F.col("is_test"))
@@ -168,15 +168,16 @@ def _cv_scores(spark, sf_dir, with_final: bool = False):
     with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
         pending = {}
         for cand in by_cost:
-            key = (id(spark), _tag(sf_dir), cand.model_version, "cv")
+            key = (spark.sparkContext.applicationId, _tag(sf_dir), cand.model_version, "cv")
             if key not in _FITS:
                 pending[key] = [pool.submit(training.fold_score, train, classes, cand, k)
                                 for k in range(1, folds + 1)]
-            if with_final:
-                pool.submit(_fit, spark, sf_dir, cand)
+        finals = [pool.submit(_fit, spark, sf_dir, cand) for cand in by_cost if with_final]
+        for future in finals:
+            future.result()
         for key, futures in pending.items():
             _FITS[key] = [f.result() for f in futures]
-    return [(c, _FITS[(id(spark), _tag(sf_dir), c.model_version, "cv")]) for c in cands]
+    return [(c, _FITS[(spark.sparkContext.applicationId, _tag(sf_dir), c.model_version, "cv")]) for c in cands]
 
 
 # --- evaluation, selection, bundle ------------------------------------------
@@ -211,17 +212,23 @@ def train_and_select_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     run records (per-class metrics and per-fold scores included) and a
     labelled confusion matrix CSV per candidate.
     """
-    out = JobOutput(spark, f"{output_root(spark)}/train_and_select_model/{_tag(sf_dir)}")
+    cv = {c.model_version: s for c, s in _cv_scores(spark, sf_dir, with_final=True)}
+    return _select_model(spark, sf_dir, "train_and_select_model", cv)
+
+
+def _select_model(spark: SparkSession, sf_dir: str, job: str, cv: dict) -> DataFrame:
+    """Evaluate every candidate on the held-out part and commit the best; ``cv`` is only reported."""
+    out = JobOutput(spark, f"{output_root(spark)}/{job}/{_tag(sf_dir)}")
     cands = _candidates(spark, sf_dir)
-    cv = dict((c.model_version, s) for c, s in _cv_scores(spark, sf_dir, with_final=True))
+    _fit_all(spark, sf_dir, cands)
     results, evals = [], {}
     for cand in cands:
         fitted, pred, grid, pc, summ, auc = _evaluate(spark, sf_dir, cand)
         s = summ.join(auc, "model_version", "left").first()
-        scores = cv[cand.model_version]
+        scores = cv.get(cand.model_version)
         results.append((cand.model_version, cand.candidate_order,
-                        round(sum(scores) / len(scores), 4),
-                        round(training.population_std(scores), 4),
+                        round(sum(scores) / len(scores), 4) if scores else None,
+                        round(training.population_std(scores), 4) if scores else None,
                         round(s["accuracy"], 4), round(s["f1_weighted"], 4),
                         None if s["roc_auc_ovr"] is None else round(s["roc_auc_ovr"], 4)))
         evals[cand.model_version] = (fitted, grid, pc, summ, auc)
@@ -244,7 +251,7 @@ def train_and_select_model(spark: SparkSession, sf_dir: str) -> DataFrame:
                  F.col("cv_f1_mean").alias("value")),
         F.struct(F.lit("cv_f1_std").alias("metric"), F.lit(0).alias("step"),
                  F.col("cv_f1_std").alias("value")))))
-    out.write(metric_rows.unionByName(cv_rows).unionByName(summary_rows), "run_metrics")
+    out.write(metric_rows.unionByName(cv_rows).unionByName(summary_rows.where("value is not null")), "run_metrics")
     out.write(param_records(tables.model_candidates(spark, sf_dir)), "run_params")
     lines = labelled_matrix_lines(grids.select("model_version", "actual", "predicted", "count"))
     lines.repartition("model_version").sortWithinPartitions("model_version", "line_order", "k") \
@@ -262,11 +269,17 @@ def train_and_select_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def served_bundle(spark: SparkSession, sf_dir: str):
-    """The latest committed selected model for these tables, training one if none exists."""
-    base = f"{output_root(spark)}/train_and_select_model/{_tag(sf_dir)}"
-    run = latest_run(spark, base)
-    if run is None:
-        train_and_select_model(spark, sf_dir)
+    """The latest committed selected model for these tables, training one if none exists.
+
+    Selection looks at the held-out part alone, so a model to serve needs no cross-validation.
+    """
+    for job in ("train_and_select_model", "select_served_model"):
+        base = f"{output_root(spark)}/{job}/{_tag(sf_dir)}"
+        run = latest_run(spark, base)
+        if run is not None:
+            break
+    else:
+        _select_model(spark, sf_dir, job, {})
         run = latest_run(spark, base)
     return training.load_bundle(spark, f"{base}/run={run}/bundle")
 
