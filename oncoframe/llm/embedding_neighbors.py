@@ -1,14 +1,16 @@
 """Near-copies among embeddings by neighbour descent.
 
 Each vector of a label starts with the nearest ones of its cell in several random hyperplane cuts. Rounds
-of descent then compare the neighbours of its neighbours and keep the nearest. An audit compares a few
-vectors with all others of their label and asks for more rounds while too many links are missing. Where a
-list holds nothing but links it may hide more: it is enlarged to the vector's whole linked group, counted
-block by block without listing pairs.
+of descent then compare the neighbours of its neighbours and keep the nearest. Linked vectors form groups.
+A list that holds nothing but links may hide more: such vectors are compared across their groups in further
+cuts, and groups that a link joins become one. An audit compares a few vectors with all others of their
+label; while too many of their links lead out of their groups, all this is repeated with new cuts. Links are
+then counted inside each group, block by block, without listing pairs.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 from oncoframe.llm.common import connected_components, stored
 
-#: Neighbours kept for each vector; cuts and rows of a cell at the start; rounds at most; rows of a block.
-NEIGHBOURS, CUTS, CELL_ROWS, ROUNDS, BLOCK = 8, 8, 256, 4, 512
+#: Neighbours kept for each vector; cuts of a round and rows of a cell; rows of a block.
+NEIGHBOURS, CUTS, CELL_ROWS, BLOCK = 8, 8, 256, 512
 AUDIT_ROWS, RECALL = 200, 0.95
 EDGES = "a long, b long, near double"
 
@@ -62,25 +64,81 @@ def descend(edges: DataFrame, vectors: DataFrame, most: int) -> DataFrame:
     return fresh.join(ends[0], "a").join(ends[1], "b").mapInPandas(measure, EDGES)
 
 
-def missing_links(edges: DataFrame, vectors: DataFrame, threshold: float, most: int) -> float:
-    """The share of links that a few vectors' lists lack, of those that the lists have room for."""
-    queries = vectors.orderBy(F.xxhash64("row", F.lit(11)), "row").limit(AUDIT_ROWS).toPandas()
+def cells_of(vectors: DataFrame, turn: int) -> DataFrame:
+    """Each vector once for each of the turn's cuts, with its cell there."""
+    sizes = vectors.groupBy("label").agg(F.ceil(F.log2(F.count("row") / CELL_ROWS)).alias("planes"))
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for size, part in f.groupby(f["unit"].map(len)):
+                planes = np.random.default_rng([int(size), turn]).standard_normal((int(size), CUTS * 48))
+                side = (matrix(part) @ planes > 0).reshape(len(part), CUTS, 48)
+                bits = np.clip(part["planes"].to_numpy(), 0, 48)
+                side &= np.arange(48)[None, None, :] < bits[:, None, None]
+                cells = side @ (1 << np.arange(48))
+                for k in range(CUTS):
+                    yield pd.DataFrame({"row": part["row"], "label": part["label"], "cut": turn * CUTS + k, "cell": cells[:, k], "unit": part["unit"]})
+
+    return stored(vectors.select("row", "label", "unit").join(sizes, "label").mapInPandas(cut, "row long, label long, cut int, cell long, unit array<double>"), "vector-cells")
+
+
+def first_lists(vectors: DataFrame, turn: int, most: int) -> DataFrame:
+    """The nearest vectors of the same cell."""
+    cells = cells_of(vectors, turn)
+    # Cells of near-copies can't be cut by planes: they are dealt into parts of bounded size.
+    counts = cells.groupBy("label", "cut", "cell").agg(F.ceil(F.count("row") / (4 * CELL_ROWS)).alias("parts"))
+    dealt = cells.join(counts, ["label", "cut", "cell"]).withColumn("part", F.pmod(F.xxhash64("row", "cut"), "parts"))
+    return best(dealt.groupBy("label", "cut", "cell", "part").applyInPandas(nearest_in(most), EDGES), most)
+
+
+def block_pairs(rows: DataFrame) -> DataFrame:
+    """Rows with a number of parts, sent so that each pair of blocks (one, two) of the same key meets once."""
+    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    sent = rows.withColumn("block", F.pmod(F.xxhash64("row"), "parts")).select("*", others)
+    return sent.withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
+
+
+def linked_blocks(f: pd.DataFrame, threshold: float) -> tuple[pd.DataFrame, pd.DataFrame, np.ndarray]:
+    """The rows of both blocks of a pair, and which of them link."""
+    ours, theirs = f[f["block"] == f["one"]], f[f["block"] == f["two"]]
+    if not len(ours) or not len(theirs):
+        return ours, theirs, np.zeros((len(ours), len(theirs)), bool)
+    return ours, theirs, (matrix(ours) @ matrix(theirs).T >= threshold) & (ours["row"].to_numpy()[:, None] != theirs["row"].to_numpy())
+
+
+def bridges(crowded: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Pairs of groups (a, b) that a link joins, among vectors (row, label, unit, group)."""
+    key = ["label", "cut", "cell"]
+    cells = cells_of(crowded, turn).join(crowded.select("row", "group"), "row")
+    mixed = cells.groupBy(key).agg(F.ceil(F.count("row") / BLOCK).alias("parts"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").drop("low", "high")
+
+    def across(f: pd.DataFrame) -> pd.DataFrame:
+        ours, theirs, link = linked_blocks(f, threshold)
+        a, b = ours["group"].to_numpy(), theirs["group"].to_numpy()
+        i, j = np.nonzero(link & (a[:, None] != b))
+        return pd.DataFrame({"a": np.minimum(a[i], b[j]), "b": np.maximum(a[i], b[j])}).drop_duplicates()
+
+    return block_pairs(cells.join(mixed, key)).groupBy(*key, "one", "two").applyInPandas(across, "a long, b long").distinct()
+
+
+def missing_links(grouped: DataFrame, turn: int, threshold: float) -> float:
+    """The share of a few vectors' links that lead out of their groups, each vector with links counting alike."""
+    queries = grouped.orderBy(F.xxhash64("row", F.lit(11 + turn)), "row").limit(AUDIT_ROWS).toPandas()
     if not len(queries):
         return 0.0
-    asked = {label: (part["row"].to_numpy(), matrix(part)) for label, part in queries.groupby("label")}
+    asked = {label: (part["row"].to_numpy(), part["group"].to_numpy(), matrix(part)) for label, part in queries.groupby("label")}
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for label, part in f.groupby("label"):
                 if label in asked:
-                    ids, x = asked[label]
-                    link = (x @ matrix(part).T >= threshold) & (ids[:, None] != part["row"].to_numpy())
-                    yield pd.DataFrame({"a": ids, "links": link.sum(1)})
+                    ids, group, x = asked[label]
+                    # Pairs at the very threshold may link or not, as rounding has it.
+                    link = (x @ matrix(part).T >= threshold + 1e-9) & (ids[:, None] != part["row"].to_numpy())
+                    yield pd.DataFrame({"a": ids, "links": link.sum(1), "lost": (link & (group[:, None] != part["group"].to_numpy())).sum(1)})
 
-    true = vectors.mapInPandas(count, "a long, links long").groupBy("a").agg(F.least(F.sum("links"), F.lit(most)).alias("links"))
-    have = edges.where(F.col("near") >= threshold).groupBy("a").agg(F.count("b").alias("have"))
-    total = true.join(have, "a", "left").agg(F.sum("links").alias("links"), F.sum(F.least("links", F.coalesce("have", F.lit(0)))).alias("have")).first()
-    return 1 - total["have"] / total["links"] if total["links"] else 0.0
+    true = grouped.mapInPandas(count, "a long, links long, lost long").groupBy("a").agg(F.sum("links").alias("links"), F.sum("lost").alias("lost"))
+    return true.where("links > 0").agg(F.avg(F.col("lost") / F.col("links"))).first()[0] or 0.0
 
 
 def near_copies(embeddings: DataFrame, threshold: float = 0.98, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -97,56 +155,39 @@ def near_copies(embeddings: DataFrame, threshold: float = 0.98, neighbours: int
     valid = F.col("label").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
     vectors = stored(rows.where(valid).select("row", F.xxhash64("label", F.size("v")).alias("label"), F.transform("v", lambda x: x / F.col("norm")).alias("unit")), "unit-vectors")
 
-    sizes = vectors.groupBy("label").agg(F.ceil(F.log2(F.count("row") / CELL_ROWS)).alias("planes"))
-    sized = vectors.join(sizes, "label")
-
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for size, part in f.groupby(f["unit"].map(len)):
-                planes = np.random.default_rng(int(size)).standard_normal((int(size), CUTS * 48))
-                side = (matrix(part) @ planes > 0).reshape(len(part), CUTS, 48)
-                bits = np.clip(part["planes"].to_numpy(), 0, 48)
-                side &= np.arange(48)[None, None, :] < bits[:, None, None]
-                cells = side @ (1 << np.arange(48))
-                for k in range(CUTS):
-                    yield pd.DataFrame({"row": part["row"], "label": part["label"], "cut": k, "cell": cells[:, k], "unit": part["unit"]})
-
-    cells = sized.mapInPandas(cut, "row long, label long, cut int, cell long, unit array<double>")
-    # Cells of near-copies can't be cut by planes: they are dealt into parts of bounded size.
-    crowd = stored(cells, "vector-cells")
-    counts = crowd.groupBy("label", "cut", "cell").agg(F.ceil(F.count("row") / (4 * CELL_ROWS)).alias("parts"))
-    dealt = crowd.join(counts, ["label", "cut", "cell"]).withColumn("part", F.pmod(F.xxhash64("row", "cut"), "parts"))
-    edges = stored(best(dealt.groupBy("label", "cut", "cell", "part").applyInPandas(nearest_in(neighbours), EDGES), neighbours), "neighbours")
-    for _ in range(ROUNDS):
+    edges, joined = stored(first_lists(vectors, 0, neighbours), "neighbours"), None
+    for turn in itertools.count():
         edges = stored(best(edges.union(descend(edges, vectors, neighbours)), neighbours), "neighbours")
-        if missing_links(edges, vectors, threshold, neighbours) <= 1 - RECALL:
+        links = edges.where(F.col("near") >= threshold)
+        known = links.select("a", "b") if joined is None else links.select("a", "b").union(joined)
+        groups = connected_components(known).withColumnsRenamed({"node": "row", "component": "group"})
+        grouped = stored(vectors.join(groups, "row", "left").withColumn("group", F.coalesce("group", "row")), "vector-groups")
+        full = links.groupBy(F.col("a").alias("row")).agg(F.count("b").alias("n")).where(F.col("n") >= neighbours).select("row")
+        found = stored(bridges(grouped.join(full, "row"), 2 * turn + 1, threshold), "group-links")
+        if not found.isEmpty():
+            joined = found if joined is None else joined.union(found)
+            merged = connected_components(found).withColumnsRenamed({"node": "group", "component": "whole"})
+            grouped = stored(grouped.join(merged, "group", "left").select("row", "label", "unit", F.coalesce("whole", "group").alias("group")), "vector-groups")
+        if missing_links(grouped, turn, threshold) <= 1 - RECALL:
             break
+        edges = stored(best(edges.union(first_lists(vectors, 2 * turn + 2, neighbours)), neighbours), "neighbours")
 
-    links = edges.where(F.col("near") >= threshold).select("a", "b")
-    links = stored(links.union(links.select("b", "a")).distinct(), "vector-links")
-    groups = connected_components(links).withColumnsRenamed({"node": "row", "component": "group"})
-    groups = stored(groups, "vector-groups")
-    full = links.groupBy("a").agg(F.count("b").alias("n")).where(F.col("n") >= neighbours).join(groups.withColumnRenamed("row", "a"), "a").select("group").distinct()
-    members = groups.join(full, "group").join(vectors.select("row", "unit"), "row")
-    parts = groups.groupBy("group").agg(F.ceil(F.count("row") / BLOCK).alias("parts"))
-    members = members.join(parts, "group").withColumn("block", F.pmod(F.xxhash64("row"), "parts"))
-    # Each pair of blocks of a group meets once: a block is sent to as many pairs as its group has blocks.
-    others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    sent = members.select("group", "row", "unit", "block", others).withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
+    sizes = grouped.groupBy("group").agg(F.count("row").alias("size")).where("size > 1")
+    sizes = stored(sizes.select("group", F.ceil(F.col("size") / BLOCK).alias("parts")), "group-sizes")
+    # Groups of one block share a batch with others.
+    batch = F.when(F.col("parts") > 1, F.col("group")).otherwise(-1 - F.pmod(F.xxhash64("group"), F.lit(1 + sizes.count() // 64)))
+    members = grouped.join(sizes, "group").select("group", "row", "unit", "parts", batch.alias("batch"))
 
     def count_links(f: pd.DataFrame) -> pd.DataFrame:
-        ours = (f["block"] == f["one"]).to_numpy()
-        theirs = (f["block"] == f["two"]).to_numpy()
-        x, ids = matrix(f), f["row"].to_numpy()
-        link = (x[ours] @ x[theirs].T >= threshold) & (ids[ours][:, None] != ids[theirs])
-        out = [pd.DataFrame({"row": ids[ours], "n": link.sum(1)})]
+        ours, theirs, link = linked_blocks(f, threshold)
+        link &= ours["group"].to_numpy()[:, None] == theirs["group"].to_numpy()
+        out = [pd.DataFrame({"row": ours["row"], "n": link.sum(1)})]
         if f["one"].iloc[0] != f["two"].iloc[0]:
-            out.append(pd.DataFrame({"row": ids[theirs], "n": link.sum(0)}))
+            out.append(pd.DataFrame({"row": theirs["row"], "n": link.sum(0)}))
         return pd.concat(out)
 
-    grown = sent.groupBy("group", "one", "two").applyInPandas(count_links, "row long, n long").groupBy("row").agg(F.sum("n").alias("grown"))
-    listed = links.groupBy(F.col("a").alias("row")).agg(F.count("b").alias("listed"))
-    ids = rows.select("row", "vec_id").join(groups, "row", "left").withColumn("group", F.coalesce("group", "row"))
+    counted = block_pairs(members).groupBy("batch", "one", "two").applyInPandas(count_links, "row long, n long").groupBy("row").agg(F.sum("n").alias("n"))
+    ids = rows.select("row", "vec_id").join(grouped.select("row", "group"), "row", "left").withColumn("group", F.coalesce("group", "row"))
     names = ids.groupBy("group").agg(F.min("vec_id").alias("component_id"))
-    out = ids.join(names, "group").join(listed, "row", "left").join(grown, "row", "left")
-    return out.select("vec_id", F.coalesce("grown", "listed", F.lit(0)).cast("long").alias("n_links"), "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    out = ids.join(names, "group").join(counted, "row", "left")
+    return out.select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))

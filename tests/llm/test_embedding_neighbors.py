@@ -30,3 +30,14 @@ def test_links_and_components(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(3000, 3007))
     assert got[2699].component_id == 5 and not got[2699].kept
     assert near_copies(spark.createDataFrame([], ROWS)).count() == 0
+
+
+def test_close_groups_larger_than_the_neighbour_lists_are_one(spark):
+    rng = np.random.default_rng(3)
+    one, two = np.linalg.qr(rng.standard_normal((16, 2)))[0].T
+    centres = [one, 0.986 * one + math.sqrt(1 - 0.986**2) * two]
+    rows = [(i, [float(v) for v in centres[i % 2] + 1e-4 * rng.standard_normal(16)], 1, "") for i in range(40)]
+    rows += [(100 + i, [float(v) for v in rng.standard_normal(16)], 1, "") for i in range(50)]
+    got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_copies(spark.createDataFrame(rows, ROWS)).collect()}
+    assert all(got[i] == (39, 0, i == 0) for i in range(40))
+    assert all(got[i] == (0, i, True) for i in range(100, 150))
