@@ -17,7 +17,10 @@ from oncoframe.llm.common import ascii_lower, connected_components, stored
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 #: Tags whose target names the same page: canonical links and refreshes.
 ALIAS_TAG = r"(?is)<(?:link\b[^>]*\brel=[\"']?canonical\b|meta\b[^>]*\bhttp-equiv=[\"']?refresh\b)[^>]*>"
-ALIAS_URL = r"(?i)(?:href=|url=)[\"']?\s*([a-z][a-z0-9+.-]*://[^\"'\s>]+)"
+ALIAS_URL = r"(?i)(?<![\w-])(?:href|url)\s*=\s*[\"']?\s*([^\"'\s>]+)"
+#: The tag whose target stands in for the page's url where others are relative.
+BASE_TAG = r"(?is)<base\b[^>]*>"
+SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
 #: Query parameters that don't change the page.
 TRACKING = r"(?<=[?&])(?:utm_[a-z]+|ref|fbclid|gclid)=[^&#]*&?"
 
@@ -36,6 +39,21 @@ def plain_form(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), r"/+\z", ""), F.regexp_replace(query, r"[?&]+\z", ""))
 
 
+def resolved(base: Column, target: Column) -> Column:
+    """The absolute url of a target named at base; null for targets such as mailto: that name no page."""
+    site, path = F.regexp_extract(base, r"(?s)^(.*?://[^/?#]*)", 1), path_of(base)
+    folder = F.concat(F.lit("/"), F.regexp_replace(path, r"^/|[^/]*\z", ""))
+    joined = (F.when(target.startswith("/"), F.concat(site, target)).when(target.startswith("?"), F.concat(site, path, target))
+              .otherwise(F.concat(site, folder, target)))
+    step = lambda kept, part: (F.when(part == "..", F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(1))))
+                               .when(part == ".", kept).otherwise(F.concat(kept, F.array(part))))
+    plain_path = F.array_join(F.aggregate(F.split(path_of(joined), "/"), F.array().cast("array<string>"), step), "/")
+    return (F.when(target.rlike(SCHEME + "//"), target).when(target.rlike(SCHEME), F.lit(None))
+            .when((target == "") | target.startswith("#"), base)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(base, r"(?s)^(.*?:)//", 1), target))
+            .otherwise(F.concat(site, plain_path, F.regexp_extract(joined, r"(?s)^[^?#]*(.*)\z", 1))))
+
+
 def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
     """The fitting rule as struct(rule, verdict), null when none fits; longer hosts and paths come first."""
     fits = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -48,7 +66,7 @@ def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
 def judge_urls(pages: DataFrame, rules=RULES, links: DataFrame | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict of every row of pages (page_id, url, html).
 
-    links: further alias edges (url, target), such as a crawler's redirect log. A null url, or one
+    links: further alias edges (url, target), such as a crawler's redirect log. Targets may be relative. A null url, or one
     without ``://``, has an empty host and path, fits no rule and has no alias: it is allowed.
     Repeated rows stay; other columns are ignored.
     """
@@ -58,9 +76,11 @@ def judge_urls(pages: DataFrame, rules=RULES, links: DataFrame | None = None) ->
     named = pages.where(url.contains("://")).select("url", "html")
     targets = F.transform(F.regexp_extract_all("html", F.lit(ALIAS_TAG), F.lit(0)), lambda tag: F.regexp_extract(tag, ALIAS_URL, 1))
     marked = F.lower("html").contains("canonical") | F.lower("html").contains("http-equiv")
-    edges = named.where(marked).select("url", F.explode(targets).alias("target")).where("target <> ''")
+    base = F.regexp_extract(F.regexp_extract("html", BASE_TAG, 0), ALIAS_URL, 1)
+    edges = named.where(marked).select("url", base.alias("base"), F.explode(targets).alias("target")).where("target <> ''")
+    edges = edges.select("url", resolved(F.coalesce(resolved(url, F.col("base")), url), F.col("target")).alias("target"))
     if links is not None:
-        edges = edges.union(links.select("url", "target"))
+        edges = edges.union(links.select("url", resolved(url, F.col("target"))))
     pairs = edges.select(plain_form(url).alias("a"), plain_form(F.col("target")).alias("b")).where("a <> b")
     linked = connected_components(pairs).withColumnsRenamed({"node": "form", "component": "page"})
 

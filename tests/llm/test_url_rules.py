@@ -36,5 +36,19 @@ def test_blocks_reach_aliases_but_allows_come_first(spark):
     assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "block", 6: "allow", 7: "allow", 8: "block"}
 
 
+def test_blocks_reach_relative_aliases(spark):
+    link = '<html><link rel="canonical" href="{}"></html>'.format
+    named = {"/b/1": "http://good.io/b/1", "2?q=1": "http://good.io/a/2?q=1", "../3": "http://good.io/3", "?q=4": "http://good.io/a/page?q=4", "//other.io/x/./5": "http://other.io/x/./5"}
+    for target, alias in named.items():
+        pages = [(1, "http://good.io/a/page?old=1", link(target)), (2, alias, ""), (3, "http://bad.net/", link(alias)), (4, "http://good.io/", "")]
+        got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame([(*p, 0) for p in pages], PAGES)).collect()}
+        assert got == {1: "block", 2: "block", 3: "block", 4: "allow"}, target
+    pages = [(1, "http://bad.net/de/a", '<meta http-equiv=refresh content="0; url=/de/b">'), (2, "http://bad.net/c", '<base href="http://c.io/d/"><link rel=canonical href=e>'),
+             (3, "http://c.io/d/e", ""), (4, "http://c.io/f", '<link rel="canonical" href="mailto:a@bad.net">'), (5, "http://c.io/g", "")]
+    redirects = spark.createDataFrame([("http://c.io/d/e", "/g")], "url string, target string")
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame([(*p, 0) for p in pages], PAGES), links=redirects).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "block"}
+
+
 def test_no_pages(spark):
     assert judge_urls(spark.createDataFrame([], PAGES)).count() == 0
