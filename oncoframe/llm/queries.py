@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oncoframe.llm import embedding_neighbors, fingerprints, language_id, lm_scoring, ngram_join, piece_codec, secret_ledger, source_mix, toxicity, url_rules
+from oncoframe.llm import embedding_neighbors, fingerprints, language_id, lm_scoring, ngram_join, personal_data, piece_codec, secret_ledger, source_mix, toxicity, url_rules
 from oncoframe.llm.common import fold_of
 
 
@@ -74,3 +74,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's near-copies of its label: how many, the group's smallest id, and whether it stays."""
     return embedding_neighbors.near_copies(table(spark, folder, "embeddings"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much personal data of each basic kind its text holds, and where all of it is."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    basic = ("email", "ip", "card", "phone")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"].isin(*basic))
+    return found.select("doc_id", *map(count, basic), F.sha2(secret_ledger.listed(base), 256).alias("base_sha256"), secret_ledger.listed(F.col("spans")).alias("spans"))
