@@ -80,6 +80,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     found = levels.pop()
     while levels:
         above = found.select(F.col("node").alias("up"), F.col("up").alias("top"))
-        found = levels.pop().join(above, "up", "left").select("node", F.coalesce("top", "up").alias("up"))
+        found = stored(levels.pop().join(above, "up", "left").select("node", F.coalesce("top", "up").alias("up")), "components")
     names = found.groupBy("up").agg(F.min("node").alias("component"))
-    return found.join(names, "up").select("node", "component")
+    return stored(found.join(names, "up").select("node", "component"), "components")

@@ -178,7 +178,7 @@ def ngram_components(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     met = routed.withColumn("hub", hub).where("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b"))
     families = connected_components(met).withColumnRenamed("component", "family")
 
-    placed = families.join(classes, "node").withColumn("band", F.floor(F.log("size") / math.log(100 / percent)))
+    placed = stored(families.join(classes, "node"), "ngram-families").withColumn("band", F.floor(F.log("size") / math.log(100 / percent)))
     counts = placed.groupBy("family", "band").agg(F.count("band").alias("sets"))
     whole = placed.groupBy("family").agg(F.count("band").alias("all_sets"))
     small = F.col("all_sets") <= LEAF_SETS // 2
