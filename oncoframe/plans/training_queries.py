@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,15 @@ from oncoframe import spec
 from oncoframe.models import prep, training
 from oncoframe.operators import sampling
 from oncoframe.plans.cleaning_queries import feature_rows
-from oncoframe.plans.prediction_queries import labelled_matrix_lines, metric_records, param_records
+from oncoframe.plans.prediction_queries import labelled_matrix_lines, param_records
 from oncoframe.operators import evaluation as ev
 from oncoframe.sources import tables
-from oncoframe.sources.store import JobOutput, checkpointed, latest_run, output_root
+from oncoframe.sources.store import JobOutput, checkpointed, latest_run, new_run_id, output_root
 
 KEY = spec.ORDER_COL
 CONCURRENT_FITS = 8
+EXPERIMENT = "cancer-type-classifier"
+RUN_METRICS = "experiment string, run_id string, model_version string, metric string, step int, value double"
 _FITS: dict = {}
 _SPLITS: dict = {}
 
@@ -181,91 +184,114 @@ def _cv_scores(spark, sf_dir, with_final: bool = False):
 
 
 # --- evaluation, selection, bundle ------------------------------------------
-def _evaluate(spark, sf_dir, cand):
+@dataclass
+class Evaluated:
+    """A fitted candidate, its per-class report on the held-out part, and its fold scores where it has any."""
+
+    fitted: training.Fitted
+    report: list
+    roc_auc: float | None
+    folds: list
+
+    def summary(self) -> dict:
+        """Headline metrics, rounded to 4 places; those that do not exist are None."""
+        found = {"accuracy": training.accuracy(self.report), "f1_weighted": training.weighted_f1(self.report), "roc_auc_ovr": self.roc_auc,
+                 "cv_f1_mean": sum(self.folds) / len(self.folds) if self.folds else None,
+                 "cv_f1_std": training.population_std(self.folds) if self.folds else None}
+        return {name: None if value is None else round(value, 4) for name, value in found.items()}
+
+    def records(self) -> list[tuple]:
+        """(metric, step, value): summary and per-class metrics at step 0, fold scores at steps from 1."""
+        per_class = [(f"{c['cancer_type']}_{m}", 0, round(c[m], 4)) for c in self.report for m in ("precision", "recall", "f1")]
+        return ([(m, 0, v) for m, v in self.summary().items() if v is not None] + per_class
+                + [("cv_f1", k + 1, round(v, 4)) for k, v in enumerate(self.folds)])
+
+
+def _evaluate(spark, sf_dir, cand, folds=()) -> Evaluated:
+    """Held-out results of a candidate. Its predictions are stored first, so that later jobs don't carry the model."""
     classes, split = _split(spark, sf_dir)
     fitted = _fit(spark, sf_dir, cand)
-    pred = training.predict_rows(fitted, split.where(F.col("is_test"))) \
-        .withColumn("model_version", F.lit(cand.model_version)).cache()
-    grid = ev.confusion_counts(pred, ["model_version"], "actual", "predicted")
-    pc = ev.per_class(grid, ["model_version"])
-    summ = ev.summary(pc, ["model_version"])
-    _, auc = ev.roc_auc_exact(ev.class_scores(pred, ["model_version"], "actual", "probabilities",
-                                              classes), ["model_version"])
-    return fitted, pred, grid, pc, summ, auc
+    pred = checkpointed(training.predict_rows(fitted, split.where(F.col("is_test"))).select(
+        F.lit(cand.model_version).alias("model_version"), "actual", "predicted", "probabilities"))
+    _, auc = ev.roc_auc_exact(ev.class_scores(pred, ["model_version"], "actual", "probabilities", classes), ["model_version"])
+    found = auc.first()
+    return Evaluated(fitted, training.class_report(pred, classes), found and found["roc_auc_ovr"], list(folds))
 
 
 def evaluate_held_out(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Held-out metrics of the first registered candidate fitted on the training part."""
-    cand = _candidates(spark, sf_dir)[0]
-    classes, _ = _split(spark, sf_dir)
-    _, _, _, _, summ, auc = _evaluate(spark, sf_dir, cand)
-    return summ.join(auc, "model_version", "left").select(
-        F.col("n").alias("n_test"), F.array(*[F.lit(c) for c in classes]).alias("classes"),
-        F.round("accuracy", 4).alias("accuracy"), F.round("f1_weighted", 4).alias("f1_weighted"),
-        F.round("roc_auc_ovr", 4).alias("roc_auc_ovr"))
+    found = _evaluate(spark, sf_dir, _candidates(spark, sf_dir)[0])
+    s = found.summary()
+    row = (sum(c["support"] for c in found.report), found.fitted.classes, s["accuracy"], s["f1_weighted"], s["roc_auc_ovr"])
+    return spark.createDataFrame([row], "n_test long, classes array<string>, accuracy double, f1_weighted double, roc_auc_ovr double")
 
 
 def train_and_select_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train, cross-validate and evaluate every candidate; save the best as the served model.
 
-    Writes, as one committed run: the selected bundle, parameter and metric
-    run records (per-class metrics and per-fold scores included) and a
-    labelled confusion matrix CSV per candidate.
+    Writes the selected bundle and a labelled confusion matrix CSV per candidate as one committed run, and
+    appends the parameters and metrics of every candidate to the run log.
     """
+    return _train_and_log(spark, sf_dir)[0]
+
+
+def _train_and_log(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, list[str]]:
     cv = {c.model_version: s for c, s in _cv_scores(spark, sf_dir, with_final=True)}
-    return _select_model(spark, sf_dir, "train_and_select_model", cv)
+    table, results = _select_model(spark, sf_dir, "train_and_select_model", cv)
+    return table, append_runs(spark, {v: r.records() for v, r in results.items()}, param_records(tables.model_candidates(spark, sf_dir)))
+
+
+def append_runs(spark: SparkSession, records: dict[str, list[tuple]], params: DataFrame) -> list[str]:
+    """Append one identified run for each model version to the run log; returns the new run ids.
+
+    The log's tables only ever grow by new files: earlier runs keep their records.
+    """
+    ids = {version: new_run_id() for version in records}
+    runs = spark.createDataFrame([(EXPERIMENT, run, version) for version, run in ids.items()], "experiment string, run_id string, model_version string")
+    rows = [(EXPERIMENT, ids[version], version, *record) for version, found in records.items() for record in found]
+    runs.join(params, "model_version").select("experiment", "run_id", "model_version", "param", "value").coalesce(1).write.mode("append").parquet(run_log(spark, "params"))
+    spark.createDataFrame(rows, RUN_METRICS).coalesce(1).write.mode("append").parquet(run_log(spark, "metrics"))
+    return list(ids.values())
+
+
+def run_log(spark: SparkSession, table: str) -> str:
+    return f"{output_root(spark)}/training_runs/{table}"
 
 
-def _select_model(spark: SparkSession, sf_dir: str, job: str, cv: dict) -> DataFrame:
+def log_training_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train every candidate as a run of its own; the metric records that this training adds to the run log.
+
+    Run ids belong to one training each, so repeated trainings can be told apart and compared in the log.
+    """
+    _, ids = _train_and_log(spark, sf_dir)
+    return spark.read.schema(RUN_METRICS).parquet(run_log(spark, "metrics")).where(F.col("run_id").isin(ids))
+
+
+def _select_model(spark: SparkSession, sf_dir: str, job: str, cv: dict) -> tuple[DataFrame, dict[str, Evaluated]]:
     """Evaluate every candidate on the held-out part and commit the best; ``cv`` is only reported."""
     out = JobOutput(spark, f"{output_root(spark)}/{job}/{_tag(sf_dir)}")
     cands = _candidates(spark, sf_dir)
     _fit_all(spark, sf_dir, cands)
-    results, evals = [], {}
-    for cand in cands:
-        fitted, pred, grid, pc, summ, auc = _evaluate(spark, sf_dir, cand)
-        s = summ.join(auc, "model_version", "left").first()
-        scores = cv.get(cand.model_version)
-        results.append((cand.model_version, cand.candidate_order,
-                        round(sum(scores) / len(scores), 4) if scores else None,
-                        round(training.population_std(scores), 4) if scores else None,
-                        round(s["accuracy"], 4), round(s["f1_weighted"], 4),
-                        None if s["roc_auc_ovr"] is None else round(s["roc_auc_ovr"], 4)))
-        evals[cand.model_version] = (fitted, grid, pc, summ, auc)
-    best = sorted(results, key=lambda r: (-r[5], r[1]))[0][0]
-    table = spark.createDataFrame(
-        [r + (r[0] == best,) for r in results],
-        "model_version string, candidate_order int, cv_f1_mean double, cv_f1_std double, "
-        "accuracy double, f1_weighted double, roc_auc_ovr double, selected boolean")
-    grids = None
-    metric_rows = None
-    for version, (fitted, grid, pc, summ, auc) in evals.items():
-        grids = grid if grids is None else grids.unionByName(grid)
-        recs = metric_records(summ, auc, pc)
-        metric_rows = recs if metric_rows is None else metric_rows.unionByName(recs)
-    cv_rows = spark.createDataFrame(
-        [(v, "cv_f1", k + 1, round(x, 4)) for v, s in cv.items() for k, x in enumerate(s)],
-        "model_version string, metric string, step int, value double")
-    summary_rows = table.select("model_version", F.inline(F.array(
-        F.struct(F.lit("cv_f1_mean").alias("metric"), F.lit(0).alias("step"),
-                 F.col("cv_f1_mean").alias("value")),
-        F.struct(F.lit("cv_f1_std").alias("metric"), F.lit(0).alias("step"),
-                 F.col("cv_f1_std").alias("value")))))
-    out.write(metric_rows.unionByName(cv_rows).unionByName(summary_rows.where("value is not null")), "run_metrics")
-    out.write(param_records(tables.model_candidates(spark, sf_dir)), "run_params")
-    lines = labelled_matrix_lines(grids.select("model_version", "actual", "predicted", "count"))
+    with ThreadPoolExecutor(max_workers=CONCURRENT_FITS) as pool:
+        found = list(pool.map(lambda c: _evaluate(spark, sf_dir, c, cv.get(c.model_version, ())), cands))
+    results = {c.model_version: r for c, r in zip(cands, found, strict=True)}
+    best = min(cands, key=lambda c: (-results[c.model_version].summary()["f1_weighted"], c.candidate_order)).model_version
+    rows = []
+    for c in cands:
+        s = results[c.model_version].summary()
+        rows.append((c.model_version, c.candidate_order, s["cv_f1_mean"], s["cv_f1_std"], s["accuracy"], s["f1_weighted"], s["roc_auc_ovr"], c.model_version == best))
+    cells = [(v, c["cancer_type"], p, n) for v, r in results.items() for c in r.report for p, n in zip(r.fitted.classes, c["predicted_counts"], strict=True)]
+    lines = labelled_matrix_lines(spark.createDataFrame(cells, "model_version string, actual string, predicted string, count long"))
     lines.repartition("model_version").sortWithinPartitions("model_version", "line_order", "k") \
         .select("model_version", "line").write.partitionBy("model_version").text(
             out.path("confusion_matrix_csv"))
     out.tables.append("confusion_matrix_csv")
-    chosen = [r for r in results if r[0] == best][0]
-    training.save_bundle(spark, evals[best][0], out.path("bundle"),
-                         {"accuracy": chosen[4], "f1_weighted": chosen[5], "roc_auc_ovr": chosen[6],
-                          "cv_f1_mean": chosen[2], "cv_f1_std": chosen[3]})
+    training.save_bundle(spark, results[best].fitted, out.path("bundle"), results[best].summary(), results[best].report)
     out.tables.append("bundle")
-    out.write(table, "candidates")
+    out.write(spark.createDataFrame(rows, "model_version string, candidate_order int, cv_f1_mean double, cv_f1_std double, "
+                                    "accuracy double, f1_weighted double, roc_auc_ovr double, selected boolean"), "candidates")
     out.commit()
-    return spark.read.parquet(out.path("candidates"))
+    return spark.read.parquet(out.path("candidates")), results
 
 
 def served_bundle(spark: SparkSession, sf_dir: str):
@@ -284,6 +310,15 @@ def served_bundle(spark: SparkSession, sf_dir: str):
     return training.load_bundle(spark, f"{base}/run={run}/bundle")
 
 
+def served_model_class_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the served model recognises each class on held-out patients, as stored with the model."""
+    _, manifest = served_bundle(spark, sf_dir)
+    rows = [(manifest["model_version"], *[c[k] for k in ("label", "cancer_type", "precision", "recall", "f1", "support", "predicted_counts")])
+            for c in manifest["report"]]
+    return spark.createDataFrame(rows, "model_version string, label int, cancer_type string, precision double, recall double, "
+                                 "f1 double, support long, predicted_counts array<long>")
+
+
 def save_and_reload_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the served bundle to a new location, load it back, and score the held-out rows.
 
@@ -292,7 +327,7 @@ def save_and_reload_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     fitted, manifest = served_bundle(spark, sf_dir)
     out = JobOutput(spark, f"{output_root(spark)}/save_and_reload_bundle/{_tag(sf_dir)}")
-    training.save_bundle(spark, fitted, out.path("bundle"), manifest["metrics"])
+    training.save_bundle(spark, fitted, out.path("bundle"), manifest["metrics"], manifest["report"])
     out.tables.append("bundle")
     out.commit()
     reloaded, _ = training.load_bundle(spark, out.path("bundle"))
