@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 # Load-order column of the raw table: "first" always means lowest value.
 ORDER_COL = "ingest_seq"
 KEY_COL = "patient_id"
+# Stands for many people whose id is unknown.
+PLACEHOLDER_PATIENT = 9_000_000_000_000
 LABEL_COL = "cancer_type"
 
 # The five class names, sorted by code point (also the probability order of
