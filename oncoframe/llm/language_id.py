@@ -7,7 +7,6 @@ time on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 #: Labelled texts of each language that train the network, by a seeded hash of the text; bytes of each.
 FIT_TEXTS, FIT_BYTES = 400, 640
 WINDOW, WIDTH, BATCH = 64, 8, 2048
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class ByteNetwork:
@@ -89,19 +87,23 @@ class ByteNetwork:
         return self
 
     def predict(self, texts: list[bytes]) -> np.ndarray:
-        """Mean probabilities over all positions of each text; every text has at least one byte."""
+        """Mean probabilities over all positions of each text; every text has at least one byte.
+
+        What is left of a text's last window holds the text again from its start, as in training, and does not count.
+        """
         sizes = np.array([len(t) for t in texts])
         windows = -(-sizes // WINDOW)
-        flat = np.full(windows.sum() * WINDOW, 256, np.int16)
+        flat, real = np.empty(windows.sum() * WINDOW, np.int16), np.zeros(windows.sum() * WINDOW, np.float32)
         starts = np.cumsum(windows) - windows
-        for text, start in zip(texts, starts, strict=True):
-            flat[start * WINDOW : start * WINDOW + len(text)] = np.frombuffer(text, np.uint8)
-        x, owner = flat.reshape(-1, WINDOW), np.repeat(np.arange(len(texts)), windows)
+        for text, start, count in zip(texts, starts * WINDOW, windows * WINDOW, strict=True):
+            flat[start : start + count] = np.resize(np.frombuffer(text, np.uint8), count)
+            real[start : start + len(text)] = 1
+        x, real, owner = flat.reshape(-1, WINDOW), real.reshape(-1, WINDOW), np.repeat(np.arange(len(texts)), windows)
         total = np.zeros((len(texts), len(self.languages)))
         for i in range(0, len(x), BATCH):
             part = x[i : i + BATCH].T
             chances = self.chances(self.states(np.stack([part, part[::-1]], 1))[0])
-            np.add.at(total, owner[i : i + BATCH], np.einsum("tnl,tn->nl", chances, (part < 256).astype(np.float32)))
+            np.add.at(total, owner[i : i + BATCH], np.einsum("tnl,tn->nl", chances, real[i : i + BATCH].T))
         return total / sizes[:, None]
 
 
@@ -138,7 +140,7 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> Dat
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 texts = batch["text"].to_pylist()
-                known = [i for i, t in enumerate(texts) if network and t and LETTER.search(t)]
+                known = [i for i, t in enumerate(texts) if network and t and any(map(str.isalpha, t))]
                 name, score = ["und"] * len(texts), [0.0] * len(texts)
                 if known:
                     found = network.predict([texts[i].encode() for i in known])

@@ -212,5 +212,6 @@ def drop_near_copies(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
 
     Rows that repeat entirely stay once. Other rows that share an id count as one document.
     """
-    keep = ngram_components(documents, n, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(keep, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates()
+    keep = ngram_components(documents, n, percent).where("doc_id <=> component_id").select("doc_id").distinct()
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    return rows.join(keep, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("row.*").dropDuplicates()

@@ -33,10 +33,10 @@ RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}", hint="AKIA"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hint="PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?s:.*?)(?:-----END [A-Z ]*PRIVATE KEY-----|\z)", hint="PRIVATE KEY-----"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hint=".eyJ"),
 )
-RULE_VERSION = "2027-01"
+RULE_VERSION = "2027-01-10"
 
 
 def spans_of(text: Column, rule: Rule, place: int) -> Column:
@@ -99,17 +99,18 @@ def redact_secrets(documents: DataFrame, ledger: DataFrame | None = None) -> Dat
 
     Spans that lie in an earlier, wider one go with it. A null text stays null.
     """
-    keep = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    keep, text = F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), F.col("row.text")
 
     def cut(done: Column, span: Column) -> Column:
-        gap = F.substr(F.col("text"), done["at"] + 1, span["start"] - done["at"])
+        gap = F.substr(text, done["at"] + 1, span["start"] - done["at"])
         out = F.when(span["start"] >= done["at"], F.concat(done["out"], gap, F.lit("["), span["kind"], F.lit("]"))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], span["stop"]).alias("at"), out.alias("out"))
 
     _, added = scan_versions(documents, ledger=ledger)
-    known = added if ledger is None else added.unionByName(ledger.select(*added.columns))
-    held = known.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    rest = lambda done: F.concat(done["out"], F.substr(F.col("text"), done["at"] + 1, F.length("text")))
-    clean = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", keep, cut, rest))
-    return (documents.withColumn("_blob", F.unhex(F.sha2("text", 256))).join(held, "_blob", "left")
-            .withColumn("text", clean).select(*documents.columns))
+    known = added if ledger is None else added.unionByName(ledger.where(F.col("rule_version") == RULE_VERSION).select(*added.columns))
+    held = known.where(F.size("spans") > 0).select("blob", "spans")
+    rest = lambda done: F.concat(done["out"], F.substr(text, done["at"] + 1, F.length(text)))
+    # Whole rows travel as one column, so that no name of theirs can clash with one here.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.unhex(F.sha2("text", 256)).alias("blob")).join(held, "blob", "left")
+    clean = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", keep, cut, rest))
+    return rows.select(F.col("row").withField("text", clean).alias("row")).select("row.*")

@@ -94,10 +94,11 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
 
     Rows that share an id get the copies of their average.
     """
-    taken = mix_sources(documents, **options).where("size > 0").groupBy(F.col("doc_id").alias("_id"))
-    copies = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")).where("_copies > 0")
-    joined = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
+    taken = mix_sources(documents, **options).where("size > 0").groupBy("doc_id")
+    copies = taken.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies")).where("copies > 0")
+    # Whole rows travel as one column, so that no name of theirs can clash with one here.
+    joined = documents.select(F.struct(*documents.columns).alias("row")).join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def same_cell() -> Column:

@@ -31,6 +31,12 @@ def test_held_out_accuracy(spark, odd_documents, no_documents):
     network = fit_language_network(docs.where("doc_id % 4 < 3"))
     held = identify_languages(docs, network).join(docs.where("doc_id % 4 = 3"), "doc_id").collect()
     assert sum(r.lang_pred == r.lang for r in held) >= 0.97 * len(held)
+    # Short texts fill only part of a window, which must not mislead.
+    short = docs.selectExpr("doc_id", "substr(text, 1, 14) as text", "lang").where("doc_id % 4 = 3")
+    cut = identify_languages(short, network).join(short, "doc_id").collect()
+    assert sum(r.lang_pred == r.lang for r in cut) >= 0.9 * len(cut)
+    signs = spark.createDataFrame([(1, "½ ² ① Ⅷ 42 _"), (2, "½ a")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in identify_languages(signs, network).orderBy("doc_id").collect()] == [True, False]
     odd = {r.doc_id: r for r in identify_languages(odd_documents, network).collect()}
     assert len(odd) > 50 and odd[44 * 3].lang_pred == "und" and all(0 <= r.score <= 1 for r in odd.values())
     assert fit_language_network(no_documents) is None

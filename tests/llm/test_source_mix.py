@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from oncoframe.llm.source_mix import mix_sources
+from oncoframe.llm.source_mix import mix_sources, mixed_documents
 
 
 def filled(sizes: dict, weights=(5, 2, 1), passes=3) -> dict:
@@ -45,3 +45,9 @@ def test_taken_words_meet_targets(odd_documents, odd_rows, shard_rows):
 
 def test_no_documents(no_documents):
     assert mix_sources(no_documents).count() == 0
+
+
+def test_mixed_rows_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a b c", "s", 5, "x"), (2, None, "s", 6, "y")], "doc_id long, text string, source string, copies long, _id string")
+    rows = {tuple(r) for r in mixed_documents(docs).collect()}
+    assert rows == {(1, "a b c", "s", 5, "x")}
