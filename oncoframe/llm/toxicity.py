@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: The model is fitted on at most so many labelled texts, chosen by a seeded hash of the id.
 FIT_ROWS = 20_000
-#: What a token without evidence costs; the weight of the prior; the deviations taken off a log-odds.
+#: What a token without evidence costs at least; the weight of the prior; the deviations taken off a log-odds.
 DRIFT, PRIOR, DEVIATIONS = 0.05, 100.0, 2.5
 TOKEN = re.compile(r"[^\W\d_]+")
 
@@ -31,6 +31,7 @@ TOKEN = re.compile(r"[^\W\d_]+")
 class ToxicityModel:
     weights: dict[str, float] = field(default_factory=dict)
     decay: float = 1.0
+    drift: float = DRIFT
     bias: float = -4.0
     slope: float = 1.0
 
@@ -41,7 +42,7 @@ class ToxicityModel:
         total, seen = 0.0, 0
         tokens = TOKEN.findall(text.lower())
         for n, w in [(i, w) for i, w in enumerate(map(weight, tokens)) if w]:
-            total -= DRIFT * (n - seen)
+            total -= self.drift * (n - seen)
             before, total, first, seen = total, total + w, n, n + 1
             while runs:
                 j = next((j for j in range(len(runs) - 1, -1, -1) if runs[j][0] < before), None)
@@ -94,10 +95,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_RO
     if not marked:
         return model
     held = np.array([[r["weight"], (r["clean"] + 0.5) / (clean * 100)] for r in marked])
+    # The extreme-value law needs scores that fall on average over clean text. Common words with a little weight
+    # add up, the more so the more texts there are to tell it by, and then other tokens have to cost more.
+    common = min(0.9, held[:, 1].sum())
+    model.drift = max(DRIFT, 2 * float(held[:, 0] @ held[:, 1]) / (1 - common))
     low, high = 0.0, 20.0
     for _ in range(60):
         model.decay = (low + high) / 2
-        gain = (held[:, 1] * np.expm1(model.decay * held[:, 0])).sum() + (1 - held[:, 1].sum()) * math.expm1(-model.decay * DRIFT)
+        gain = (held[:, 1] * np.expm1(model.decay * held[:, 0])).sum() + (1 - common) * math.expm1(-model.decay * model.drift)
         low, high = (low, model.decay) if gain > 0 else (model.decay, high)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

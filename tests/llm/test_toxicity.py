@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from oncoframe.llm.toxicity import DRIFT, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity, toxic_passages
+from oncoframe.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity, toxic_passages
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,18 @@ def test_segments_are_the_best_ones():
     rng, model = random.Random(4), ToxicityModel({"bad": 0.12, "worse": 0.3})
     for _ in range(50):
         tokens = rng.choices(["bad", "worse", "fine"], [1, 1, 8], k=40)
-        scores = [model.weights.get(t, -DRIFT) for t in tokens]
+        scores = [model.weights.get(t, -model.drift) for t in tokens]
         sums = list(itertools.accumulate(scores, initial=0))
         best = max(0, *(sums[j] - sums[i] for i in range(41) for j in range(i, 41)))
         assert max([0, *(s for s, _, _ in model.segments(" ".join(tokens))[0])]) == pytest.approx(best)
+
+
+def test_scores_fall_over_clean_text_however_many_words_lean(spark):
+    """Made-up texts in which many common words lean a little towards the toxic ones."""
+    rng = random.Random(4)
+    common = [a + b for a in "bcdfglmnprst" for b in ("amo", "eni", "oru", "ula", "ipe")]
+    rows = [(i, " ".join(rng.choices(common[: 60 if i % 2 else 30], k=60) + ["vilest"] * (i % 2)), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    kept = {r.doc_id for r in drop_toxic(docs, model).collect()}
+    assert model.decay > 0.01 and sum(i % 2 == 0 for i in kept) > 280 and sum(i % 2 for i in kept) < 20
