@@ -9,17 +9,17 @@ import pytest
 from oncoframe.operators import cleaning, features, profile
 from oncoframe.sources import tables
 
-# Scoring-request example A as a raw record, labelled Lung with risk level Medium.
+# A made-up record that cleaning leaves as it is.
 BASE = dict(source_file="f.csv", recorded_at=dt.datetime(2025, 1, 1), cancer_type="Lung",
-            age=65, gender=1, bmi=26.5, smoking=7, alcohol_use=3, physical_activity=4,
-            fruit_veg_intake=5, air_pollution=8, occupational_hazards=3, obesity=6,
-            diet_red_meat=6, diet_salted_processed=4, calcium_intake=5,
-            physical_activity_level=4, family_history=0, brca_mutation=0, h_pylori_infection=0,
-            overall_risk_score=0.52, risk_level="Medium", intake_note=None)
+            age=71, gender=0, bmi=27.8, smoking=2, alcohol_use=5, physical_activity=7,
+            fruit_veg_intake=3, air_pollution=1, occupational_hazards=6, obesity=4,
+            diet_red_meat=9, diet_salted_processed=1, calcium_intake=8,
+            physical_activity_level=6, family_history=1, brca_mutation=0, h_pylori_infection=1,
+            overall_risk_score=0.31, risk_level="Medium", intake_note=None)
 
 # (seq, patient_id, change) -> expected survivor values (None = dropped).
 EDGES = [
-    (1, 1, {}, dict(lifestyle_burden=20, bmi_category=2, is_senior=1, risk_level_encoded=1)),
+    (1, 1, {}, dict(lifestyle_burden=2 + 5 + 9 + 1, bmi_category=2, is_senior=1, risk_level_encoded=1)),
     (2, 1, dict(smoking=0), None),
     (3, 2, dict(age=17), None),
     (4, 2, {}, None),
@@ -34,9 +34,9 @@ EDGES = [
     (13, 9, dict(bmi=9.9), None),
     (14, 10, dict(bmi=70.1), None),
     (15, 11, dict(age=None, bmi=None), dict(bmi_category=3, is_senior=0, age_group="70+")),
-    (16, 12, dict(smoking=15, alcohol_use=-2), dict(smoking=10, alcohol_use=0, lifestyle_burden=20)),
+    (16, 12, dict(smoking=15, alcohol_use=-2), dict(smoking=10, alcohol_use=0, lifestyle_burden=10 + 0 + 9 + 1)),
     (17, 13, dict(smoking=None), dict(smoking=None, lifestyle_burden=None)),
-    (18, 14, dict(diet_red_meat=15), dict(lifestyle_burden=29)),
+    (18, 14, dict(diet_red_meat=15), dict(lifestyle_burden=2 + 5 + 15 + 1)),
     (19, 15, dict(bmi=24.95), dict(bmi_category=3)),
     (20, 16, dict(bmi=29.95), dict(bmi_category=3)),
     (21, 17, dict(risk_level="HIGH"), dict(risk_level_encoded=2)),
