@@ -28,7 +28,6 @@ def test_query_matches_sql(spark, query, sql, folder):
     assert_same(query(spark, sf_dir), duck(sf_dir, sql))
 
 
-# A made-up request that meets the contract.
 # A record made up for the test: every field is in range.
 REQUEST_A = {"age": 47, "gender": 0, "bmi": 31.2, "smoking": 2, "alcohol_use": 9,
              "physical_activity": 1, "fruit_veg_intake": 8, "diet_red_meat": 3,
