@@ -1,19 +1,20 @@
 """Row-level cleaning and derivation queries over ``patient_records``.
 
 Each function takes a session and the folder holding the tables and returns a
-lazy DataFrame. The ``*_SQL`` constants state the same results in plain SQL
+lazy DataFrame; those that store a table return the stored rows. The ``*_SQL`` constants state the same results in plain SQL
 (DuckDB dialect, tables as views under their names); the tests compare the two.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oncoframe import spec
 from oncoframe.functions import columns as C
 from oncoframe.operators import cleaning, features
 from oncoframe.sources import tables
+from oncoframe.sources.store import JobOutput, output_root
 
 RAW_COLUMNS = [f.name for f in tables.PATIENT_RECORDS.fields]
 
@@ -71,6 +72,14 @@ def feature_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return features.derive_features(cleaned(spark, sf_dir))
 
 
+def _stored(rows: DataFrame, job: str, table: str) -> DataFrame:
+    """Write the rows as the one table of a committed run and read them back."""
+    out = JobOutput(rows.sparkSession, output_root(rows.sparkSession) + "/" + job)
+    out.write(rows, table)
+    out.commit()
+    return out.read(table)
+
+
 # --- dedup_first_per_patient -------------------------------------------------
 DEDUP_FIRST_PER_PATIENT_SQL = "WITH " + FIRSTS_CTE + " SELECT * FROM firsts"
 
@@ -163,8 +172,17 @@ CLEAN_PATIENT_RECORDS_SQL = "WITH " + CLEANED_CTE + " SELECT * FROM cleaned"
 
 
 def clean_patient_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Dedup, label and range filters, clamping and risk-level encoding."""
-    return cleaned(spark, sf_dir)
+    """Dedup, label and range filters, clamping and risk-level encoding, stored as table ``cleaned``.
+
+    The run's table ``report`` holds the number of rows after cleaning, counted while they are written.
+    """
+    counted = Observation()
+    rows = cleaned(spark, sf_dir).observe(counted, F.count(F.lit(1)).alias("rows_after_cleaning"))
+    out = JobOutput(spark, output_root(spark) + "/clean_patient_records")
+    out.write(rows, "cleaned")
+    out.write(spark.createDataFrame([(counted.get["rows_after_cleaning"],)], "rows_after_cleaning long"), "report")
+    out.commit()
+    return out.read("cleaned")
 
 
 # --- derive_feature_table ----------------------------------------------------
@@ -172,8 +190,8 @@ DERIVE_FEATURE_TABLE_SQL = "WITH " + FEATURES_CTE + " SELECT * FROM features"
 
 
 def derive_feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Cleaned rows projected to the model columns plus the five derived features."""
-    return feature_rows(spark, sf_dir)
+    """Cleaned rows projected to the model columns plus the five derived features, stored as ``features``."""
+    return _stored(feature_rows(spark, sf_dir), "derive_feature_table", "features")
 
 
 # --- cleaned_row_count -------------------------------------------------------
@@ -199,8 +217,8 @@ SELECT * FROM ruled WHERE rule IS NOT NULL"""
 
 
 def removed_rows_by_rule(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every raw record cleaning removes, with the first rule that removes it."""
-    return cleaning.removed_rows(raw(spark, sf_dir))
+    """Every raw record cleaning removes, with the first rule that removes it, stored as ``quarantine``."""
+    return _stored(cleaning.removed_rows(raw(spark, sf_dir)), "removed_rows_by_rule", "quarantine")
 
 
 # --- cleaning_funnel ---------------------------------------------------------

@@ -59,11 +59,15 @@ def export_feature_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 INTAKE_ORDER = ["file_name", "line_no"]
 
 
-def _write_parsed(out: JobOutput, lines: DataFrame) -> str:
-    """Parse once; one write holds both outcomes as partitions ``outcome=parsed|quarantined``."""
+def _write_parsed(out: JobOutput, lines: DataFrame) -> DataFrame:
+    """Parse once; one write holds both outcomes as partitions ``outcome=parsed|quarantined``.
+
+    Returns the stored rows that parsed.
+    """
     parsed = intake.parse_lines(lines).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "parsed").otherwise("quarantined"))
-    return out.write(parsed, "intake_rows", partition_by="outcome")
+    out.write(parsed, "intake_rows", partition_by="outcome")
+    return out.read("intake_rows").where(F.col("outcome") == "parsed").drop("reason", "outcome")
 
 
 def ingest_intake_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -73,9 +77,9 @@ def ingest_intake_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     (file_name, line_no, reason) the ``outcome=quarantined`` partition.
     """
     out = JobOutput(spark, output_root(spark) + "/ingest_intake_files")
-    path = _write_parsed(out, tables.intake_lines(spark, sf_dir))
+    parsed = _write_parsed(out, tables.intake_lines(spark, sf_dir))
     out.commit()
-    return spark.read.parquet(path).where(F.col("outcome") == "parsed").drop("reason", "outcome")
+    return parsed
 
 
 def intake_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,8 +96,7 @@ def build_features_from_intake_files(spark: SparkSession, sf_dir: str) -> DataFr
     """Full refresh from intake CSV lines to the feature table, keyed by (file_name, line_no)."""
     lines = tables.intake_lines(spark, sf_dir)
     out = JobOutput(spark, output_root(spark) + "/build_features_from_intake_files")
-    path = _write_parsed(out, lines)
-    raw = spark.read.parquet(path).where(F.col("outcome") == "parsed").drop("reason", "outcome")
+    raw = _write_parsed(out, lines)
     cleaned_path = out.write(cleaning.clean_records(raw, order=INTAKE_ORDER), "cleaned")
     feats = features.derive_features(spark.read.parquet(cleaned_path), keys=INTAKE_ORDER)
     feats_path = out.write(feats, "features")
@@ -152,11 +155,16 @@ def latest_features(spark: SparkSession, job: str = "build_feature_table") -> Da
 
 # --- intake_file_summary -----------------------------------------------------
 def intake_file_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per intake file: non-empty data lines, parsed rows, and quarantined lines by reason."""
-    p = intake.parse_lines(tables.intake_lines(spark, sf_dir))
-    return p.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("reason").isNull()).alias("parsed"),
+    """Per intake file: non-empty data lines, parsed rows, and quarantined lines by reason.
+
+    A file that has only a header, or only empty lines, has a row of zeros.
+    """
+    lines = tables.intake_lines(spark, sf_dir)
+    p = intake.parse_lines(lines).select("file_name", "reason", F.lit(1).alias("line"))
+    files = lines.select("file_name").distinct().select("file_name", F.lit(None).cast("string").alias("reason"), F.lit(None).cast("int").alias("line"))
+    return p.union(files).groupBy("file_name").agg(
+        F.count("line").alias("data_lines"),
+        F.count_if(F.col("line").isNotNull() & F.col("reason").isNull()).alias("parsed"),
         F.count_if(F.col("reason") == "malformed").alias("malformed"),
         F.count_if(F.col("reason") == "field_count").alias("field_count"),
         F.count_if(F.col("reason") == "bad_number").alias("bad_number"))

@@ -55,11 +55,10 @@ def validate_scoring_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     v = validated(spark, sf_dir)
     out = JobOutput(spark, output_root(spark) + "/validate_scoring_requests")
-    path = out.write(v.select("request_id", "errors", *spec.REQUEST_FIELD_NAMES, "accepted"),
-                     "requests", partition_by="accepted")
+    out.write(v.select("request_id", "errors", *spec.REQUEST_FIELD_NAMES, "accepted"),
+              "requests", partition_by="accepted")
     out.commit()
-    return spark.read.parquet(path).select(
-        "request_id", F.col("accepted").cast("boolean").alias("accepted"), "errors")
+    return out.read("requests").select("request_id", "accepted", "errors")
 
 
 # --- request_rejection_summary -----------------------------------------------

@@ -94,7 +94,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Each raw column's position is resolved once per file on the header side
     (one row per file), then joined to the data lines on ``file_name``; a file
-    holds a bounded number of lines, so the join has no hot key. Fields are
+    holds a bounded number of lines, so the join has no hot key. Without a header
+    a line's field count cannot match it (``field_count``). Fields are
     then read by position with plain expressions that stay in generated code.
     The split and the field texts sit behind a one-row generator so that
     filters on ``reason`` do not copy the regular expressions into every column.
@@ -118,7 +119,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         t = F.col(f"_t_{n}")
         bad = bad | (t.isNotNull() & _value(t, n).isNull())
     reason = (F.when(F.col("_fields").isNull(), F.lit("malformed"))
-               .when(F.size("_fields") != F.col("_width"), F.lit("field_count"))
+               .when(~F.size("_fields").eqNullSafe(F.col("_width")), F.lit("field_count"))
                .when(bad, F.lit("bad_number")))
     cols = [_value(F.col(f"_t_{n}"), n).alias(n) for n in spec.RAW_FIELDS]
     return staged.select("file_name", "line_no", *cols, reason.alias("reason"))

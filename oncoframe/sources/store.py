@@ -56,6 +56,7 @@ class JobOutput:
         self.base = base.rstrip("/")
         self.run_id = run_id or new_run_id()
         self.tables: list[str] = []
+        self.schemas: dict[str, T.StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.base}/run={self.run_id}/{table}"
@@ -70,8 +71,13 @@ class JobOutput:
             w = w.option(k, v)
         w.save(p)
         self.tables.append(table)
+        self.schemas[table] = df.schema
         return p
 
+    def read(self, table: str) -> DataFrame:
+        """A Parquet table of this run in the schema it was written with, so that it may have no rows."""
+        return self.spark.read.schema(self.schemas[table]).parquet(self.path(table))
+
     def commit(self) -> None:
         row = self.spark.createDataFrame([(self.run_id, self.tables)], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(f"{self.base}/_commits")

@@ -134,7 +134,7 @@ def test_export_round_trip(spark, sf01):
     assert got == expected
     raw_lines = [r["line"] for r in lines.collect()]
     assert any('," Lung",' in x for x in raw_lines)
-    assert all(",," not in x or True for x in raw_lines)
+    assert len(raw_lines) == len(expected) and header not in raw_lines
 
 
 def test_csv_files_read_as_lines(spark, tmp_path):
