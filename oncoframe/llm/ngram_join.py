@@ -7,11 +7,12 @@ one row. The rest is exact as well:
 1. Routes. Sets are cut by token hash into more parts than linked sets can differ in, so linked sets have
    an equal part. Small sets, whose parts may be empty, use their first tokens by hash instead (linked
    sets share one of those). Sets that share a route, directly or over others, are a family.
-2. Trees. A family's sets are dealt by size into leaves of bounded size, and leaves into branches. Each
-   node holds the OR of its sets' token bitmaps, their size range and fewest bits. Pairs of branches, then
-   of leaves, are followed only while the largest overlap that these allow can still link two sets.
-3. Leaves. The overlaps within a leaf, and of surviving pairs of leaves, are counted by matrix products.
-   A call gives one row for each linked set, not for each pair.
+2. Leaves. A family's sets are dealt by size into leaves of bounded size, where overlaps are counted by
+   matrix products. A leaf gives one row for each linked set, not for each pair.
+3. Trees. Every set of a larger family has a signature, a bitmap of its tokens. Branches hold up to some
+   thousands of them, the OR of their bitmaps, their size range and fewest bits. Pairs of branches, then of
+   sets, are followed only while the largest overlap that these allow can still link two sets, and only
+   between sets that no link connects yet. Tokens travel for the pairs left at the end.
 """
 
 from __future__ import annotations
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 
 from oncoframe.llm.common import WORD, ascii_lower, connected_components, stored, text_of, words_of
 
-LEAF_SETS, BAND = 256, 1.5
+LEAF_SETS, BRANCH_SETS, BAND = 256, 4096, 1.5
 #: Sets below this size are routed by single tokens.
 SMALL = 40
-BITS = 1024
-LINKS = "a long, b long, family long, leaf long, low long, high long, fewest long, bits array<long>"
+BITS = 4096
+LINKS = "a long, b long, size long, bits array<long>"
 
 
 def with_ngrams(documents: DataFrame, n: int) -> DataFrame:
@@ -84,39 +85,33 @@ def route_batches(percent: int) -> Callable:
     return run
 
 
-def overlaps(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
-    """The intersection size of each of our sets with each of theirs."""
-    sets = [*ours, *theirs]
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The intersection size of each set with each."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[column] > 1
     column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    out = np.zeros((len(ours), len(theirs)), np.float32)
+    out = np.zeros((len(sets), len(sets)), np.float32)
     for start in range(0, int(column[-1]) + 1 if column.size else 0, 8192):
         a, b = np.searchsorted(column, [start, start + 8192])
         held = np.zeros((len(sets), 8192), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
-        out += held[: len(ours)] @ held[len(ours) :].T
+        out += held @ held.T
     return out.astype(np.int64)
 
 
-def linked(rows: pd.DataFrame, left: np.ndarray, right: np.ndarray, percent: int) -> pd.DataFrame:
-    """Pairs (a, b) that connect what the links between left and right rows connect."""
-    tokens, size = list(rows["tokens"]), rows["tokens"].map(len).to_numpy()
-    both = overlaps([tokens[i] for i in left], [tokens[i] for i in right])
-    link = 100 * both >= percent * (size[left][:, None] + size[right][None, :] - both)
-    label, far = np.arange(len(rows)), len(rows)
+def roots(tokens: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that links connect it with."""
+    both, size = overlaps(tokens), np.array([len(t) for t in tokens])
+    link = (100 * both >= percent * (size[:, None] + size[None, :] - both)) | np.eye(len(size), dtype=bool)
+    label = np.arange(len(size))
     while True:
-        new = label.copy()
-        new[left] = np.minimum(new[left], np.where(link, label[right][None, :], far).min(1))
-        new[right] = np.minimum(new[right], np.where(link, new[left][:, None], far).min(0))
+        new = np.where(link, label[None, :], len(size)).min(1)
         if (new == label).all():
-            break
+            return label
         label = new
-    node, moved = rows["node"].to_numpy(), label != np.arange(len(rows))
-    return pd.DataFrame({"a": node[moved], "b": node[label[moved]]})
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
@@ -126,38 +121,70 @@ def bitmap(tokens: np.ndarray) -> np.ndarray:
 
 
 def join_leaf(percent: int) -> Callable:
-    """The links within a leaf and, where its family has more leaves, its node of the tree."""
+    """Each set (a), one that links connect it with (b), and the signatures of sets whose family has more leaves."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").reset_index(drop=True)
-        every = np.arange(len(rows))
-        found = [linked(rows, every, every, percent)]
-        if rows["split"][0]:
-            bits, sizes = np.stack([bitmap(t) for t in rows["tokens"]]), rows["tokens"].map(len)
-            node = {"family": rows["family"][0], "leaf": rows["leaf"][0], "low": sizes.min(), "high": sizes.max(), "fewest": bits.sum(1).min()}
-            found.append(pd.DataFrame([node | {"bits": np.packbits(bits.any(0)).view(np.int64)}]))
-        # Nullable integers keep all 64 bits of the ids beside missing values.
-        whole = ("a", "b", "family", "leaf", "low", "high", "fewest")
-        return pd.concat([f.reindex(columns=[*whole, "bits"]).astype(dict.fromkeys(whole, "Int64") | {"bits": object}) for f in found]).replace({"bits": {np.nan: None}})
+        rows = rows.drop_duplicates("node")
+        tokens, node = list(rows["tokens"]), rows["node"].to_numpy()
+        bits = [np.packbits(bitmap(t)).view(np.int64) if split else None for t, split in zip(tokens, rows["split"], strict=True)]
+        return pd.DataFrame({"a": node, "b": node[roots(tokens, percent)], "size": [len(t) for t in tokens], "bits": bits})
     return run
 
 
 def may_link(percent: int) -> Column:
-    """Whether the largest overlap of sets under the nodes l and r can reach the threshold."""
+    """Whether the largest overlap of sets under the branches l and r can reach the threshold."""
     common = F.aggregate(F.zip_with("l.bits", "r.bits", lambda x, y: F.bit_count(x.bitwiseAND(y))), F.lit(0), lambda s, x: s + x)
     most = F.least(F.col("l.high"), F.col("r.high"), F.col("l.high") - F.col("l.fewest") + common, F.col("r.high") - F.col("r.fewest") + common)
     return most * (100 + percent) >= percent * (F.col("l.low") + F.col("r.low"))
 
 
-def leaf_pairs(leaves: DataFrame, percent: int) -> DataFrame:
-    """Pairs of leaves (one, two) of a family left by walking its tree against itself, branches first."""
-    leaves = leaves.withColumn("branch", F.floor(F.log("high") * 4).cast("long") * 64 + F.pmod(F.xxhash64("leaf"), F.lit(64)))
-    word = lambda i: F.expr(f"bit_or(bits[{i}])")
-    branches = leaves.groupBy("family", "branch").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("fewest").alias("fewest"), F.array(*map(word, range(BITS // 64))).alias("bits"))
-    met = (branches.alias("l").join(branches.alias("r"), (F.col("l.family") == F.col("r.family")) & (F.col("l.branch") <= F.col("r.branch")))
-           .where(may_link(percent)).select("l.family", F.col("l.branch").alias("one"), F.col("r.branch").alias("two")))
-    ends = [leaves.select("family", F.col("branch").alias(name), F.struct("leaf", "low", "high", "fewest", "bits").alias(side)) for name, side in (("one", "l"), ("two", "r"))]
-    pairs = met.join(ends[0], ["family", "one"]).join(ends[1], ["family", "two"]).where(may_link(percent))
-    return pairs.where("l.leaf <> r.leaf").select(F.least("l.leaf", "r.leaf").alias("one"), F.greatest("l.leaf", "r.leaf").alias("two")).distinct()
+def branch_pairs(signatures: DataFrame, percent: int) -> DataFrame:
+    """Pairs of branches (one, two) of a family that may hold linked sets; each branch is also paired with itself."""
+    word, ones = lambda i: F.expr(f"bit_or(bits[{i}])"), F.aggregate("bits", F.lit(0), lambda s, x: s + F.bit_count(x))
+    branches = signatures.groupBy("family", "branch").agg(F.min("size").alias("low"), F.max("size").alias("high"), F.min(ones).alias("fewest"), F.array(*map(word, range(BITS // 64))).alias("bits"))
+    return (branches.alias("l").join(branches.alias("r"), (F.col("l.family") == F.col("r.family")) & (F.col("l.branch") <= F.col("r.branch")))
+            .where(may_link(percent)).select(F.col("l.branch").alias("one"), F.col("r.branch").alias("two")))
+
+
+def join_branches(percent: int, every: bool) -> Callable:
+    """Pairs of sets (a, b) of two branches, not connected yet, whose signatures allow a link.
+
+    Without ``every``, only the likeliest pair of each component: enough to connect most of a large group.
+    """
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        node, top, size = (rows[c].to_numpy() for c in ("node", "top", "size"))
+        bits = np.unpackbits(np.stack(rows["bits"]).astype(np.int64).view(np.uint8), axis=1).astype(np.float32)
+        spare, found = size - bits.sum(1), []
+        ours, theirs = (np.flatnonzero(rows["branch"] == rows[c]) for c in ("one", "two"))
+        for at in np.split(ours, range(512, len(ours), 512)):
+            common = bits[at] @ bits[theirs].T
+            most = np.minimum(common + np.minimum(spare[at][:, None], spare[theirs]), np.minimum(size[at][:, None], size[theirs]))
+            most *= (100 + percent) / (size[at][:, None] + size[theirs])
+            most[(top[at][:, None] == top[theirs]) | (most < percent - 1e-6)] = -1
+            i, j = np.nonzero(most >= 0) if every else (np.arange(len(at)), most.argmax(1))
+            pairs = pd.DataFrame({"a": node[at[i]], "b": node[theirs[j]], "top": top[at[i]], "most": most[i, j]})
+            found.append(pairs[pairs["most"] >= 0])
+        pairs = pd.concat(found)
+        if not every:
+            pairs = pairs.sort_values(["most", "a"]).drop_duplicates("top", keep="last")
+        return pd.DataFrame({"a": np.minimum(pairs["a"], pairs["b"]), "b": np.maximum(pairs["a"], pairs["b"])})
+    return run
+
+
+def links_across(sets: DataFrame, signatures: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """The links (a, b) given, and those that connect their components across a family's leaves."""
+    met = stored(branch_pairs(signatures, percent), "ngram-branch-pairs")
+    tokens = sets.groupBy("node").agg(F.first("tokens").alias("tokens"))
+    ends = [tokens.select(F.col("node").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab"]
+    both = F.size(F.array_intersect("of_a", "of_b"))
+    for every in (False, True):
+        sides = met.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("branch"))
+        pairs = stored(signatures.join(sides, "branch").groupBy("one", "two").applyInPandas(join_branches(percent, every), "a long, b long").distinct(), "ngram-pairs")
+        found = pairs.join(ends[0], "a").join(ends[1], "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
+        links = stored(links.union(found.select("a", "b")), "ngram-links")
+        if not every:
+            tops = connected_components(links).withColumnRenamed("component", "top")
+            signatures = signatures.drop("top").join(tops, "node")
+    return links
 
 
 def ngram_components(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -183,22 +210,17 @@ def ngram_components(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     whole = placed.groupBy("family").agg(F.count("band").alias("all_sets"))
     small = F.col("all_sets") <= LEAF_SETS // 2
     packs = max(1, placed.count() // (LEAF_SETS // 2))
-    part = F.pmod(F.xxhash64("node", F.lit(1)), F.ceil(F.col("sets") / LEAF_SETS))
-    leaf = F.when(small, F.pmod(F.xxhash64("family"), F.lit(packs))).otherwise(F.xxhash64("family", "band", part))
-    placed = placed.join(counts, ["family", "band"]).join(whole, "family").select("node", "family", leaf.alias("leaf"), (~small).alias("split"), "first.doc_id", "first.text_key")
+    part = lambda most: F.xxhash64("family", "band", F.pmod(F.xxhash64("node", F.lit(most)), F.ceil(F.col("sets") / most)))
+    leaf = F.when(small, F.pmod(F.xxhash64("family"), F.lit(packs))).otherwise(part(LEAF_SETS))
+    placed = placed.join(counts, ["family", "band"]).join(whole, "family").select("node", "family", leaf.alias("leaf"), part(BRANCH_SETS).alias("branch"), (~small).alias("split"), "first.doc_id", "first.text_key")
 
     texts = docs.withColumn("text_key", F.xxhash64("text")).alias("d").join(placed.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_key") == F.col("p.text_key")))
-    entries = stored(with_ngrams(texts.select("text", "family", "leaf", "split"), n).select("node", "family", "leaf", "split", "tokens"), "ngram-leaves")
+    entries = stored(with_ngrams(texts.select("text", "leaf", "split"), n).select("node", "leaf", "split", "tokens"), "ngram-leaves")
     first = stored(entries.groupBy("leaf").applyInPandas(join_leaf(percent), LINKS), "ngram-links")
-    pairs = stored(leaf_pairs(first.where("leaf is not null"), percent), "ngram-leaf-pairs")
-    across = entries.where("split").join(pairs.select("one", "two", F.explode(F.array("one", "two")).alias("leaf")), "leaf")
-
-    def join_pair(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node").reset_index(drop=True)
-        ours = (rows["leaf"] == rows["one"]).to_numpy()
-        return linked(rows, np.flatnonzero(ours), np.flatnonzero(~ours), percent)
-
-    links = first.where("a is not null").select("a", "b").union(across.groupBy("one", "two").applyInPandas(join_pair, "a long, b long"))
+    links, signatures = first.select("a", "b"), first.where("bits is not null").select(F.col("a").alias("node"), F.col("b").alias("top"), "size", "bits")
+    if not signatures.isEmpty():
+        signatures = stored(signatures.join(placed.select("node", "family", "branch"), "node"), "ngram-signatures")
+        links = links_across(entries.where("split"), signatures, links, percent)
     joined = classes.join(connected_components(links), "node", "left").select("node", F.coalesce("component", "node").alias("class"), "first.doc_id")
     # A class's members are found by their set, so copies are never listed in pairs.
     named = joined.groupBy("class").agg(F.min("doc_id").alias("component_id"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from oncoframe.llm import ngram_join
@@ -53,6 +55,27 @@ def test_equals_all_pairs(spark, odd_rows, monkeypatch, n, percent):
     assert sorted((repr(r.doc_id), r.n_shingles, repr(r.component_id)) for r in got) == brute(rows, n, percent)
 
 
+def test_large_families_over_many_branches(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LEAF_SETS", 8)
+    monkeypatch.setattr(ngram_join, "BRANCH_SETS", 16)
+    rng = random.Random(9)
+    base = [f"v{rng.randrange(3000)}" for _ in range(150)]
+    rows = [(i, edited(rng, base, rng.randrange(1, 9))) for i in range(120)]
+    got = ngram_components(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert sorted((repr(r.doc_id), r.n_shingles, repr(r.component_id)) for r in got) == brute(rows, 5, 80)
+
+
+def test_only_sets_that_may_link_leave_their_branch():
+    rng = np.random.default_rng(2)
+    common = rng.integers(0, 1 << 62, 60)
+    # Made-up sets: 0 and 1 nearly equal, 2 connected with 0 already, the others share too little.
+    tokens = [np.append(common, rng.integers(0, 1 << 62, k)) for k in (3, 3, 3, *[90] * 40)]
+    rows = pd.DataFrame({"one": 1, "two": 2, "branch": [1, 2, 2, *[1, 2] * 20], "node": range(43), "top": [0, 1, 0, *range(3, 43)],
+                         "size": [len(t) for t in tokens], "bits": [np.packbits(ngram_join.bitmap(t)).view(np.int64) for t in tokens]})
+    for every in (False, True):
+        assert ngram_join.join_branches(80, every)(rows).to_numpy().tolist() == [[0, 1]]
+
+
 def test_one_of_each_group_stays(odd_documents, no_documents):
     kept = drop_near_copies(odd_documents)
     assert kept.columns == odd_documents.columns
