@@ -9,7 +9,8 @@ one row. The rest is exact as well:
    sets share one of those). Sets that share a route, directly or over others, are a family.
 2. Leaves. A family's sets are dealt by size into leaves of bounded size, where overlaps are counted by
    matrix products. A leaf gives one row for each linked set, not for each pair.
-3. Trees. Every set of a larger family has a signature, a bitmap of its tokens. Branches hold up to some
+3. Trees. Every set of a larger family has a signature, a bitmap of its tokens (large sets also have the
+   number of tokens in each of many parts, as bitmaps fill up). Branches hold up to some
    thousands of them, the OR of their bitmaps, their size range and fewest bits. Pairs of branches, then of
    sets, are followed only while the largest overlap that these allow can still link two sets, and only
    between sets that no link connects yet. Tokens travel for the pairs left at the end.
@@ -32,7 +33,11 @@ LEAF_SETS, BRANCH_SETS, BAND = 256, 4096, 1.5
 #: Sets below this size are routed by single tokens.
 SMALL = 40
 BITS = 4096
-LINKS = "a long, b long, size long, bits array<long>"
+#: Sets from this size on fill most of a bitmap, so their signatures also count their tokens by part.
+LARGE, PARTS = BITS // 2, 1024
+#: Rows of the filter that says which texts a join needs, 64 bits each.
+FILTER_ROWS = 1 << 18
+LINKS = "a long, b long, size long, bits array<long>, counts binary"
 
 
 def with_ngrams(documents: DataFrame, n: int) -> DataFrame:
@@ -120,13 +125,34 @@ def bitmap(tokens: np.ndarray) -> np.ndarray:
     return bits
 
 
+def part_counts(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each part, 255 at most."""
+    part = spread(tokens.astype(np.int64).view(np.uint64), 6) % np.uint64(PARTS)
+    return np.bincount(part.astype(np.int64), minlength=PARTS).clip(max=255).astype(np.uint8).tobytes()
+
+
+def counts_allow(one: np.ndarray, two: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs of sets can link by their part counts; sizes are those of both sets together.
+
+    Sets differ in at least as many tokens as their counts do. Pairs without counts on both sides pass.
+    """
+    passes = np.ones(len(one), bool)
+    known = np.flatnonzero([x is not None and y is not None for x, y in zip(one, two, strict=True)])
+    for at in np.split(known, range(4096, len(known), 4096)):
+        x, y = (np.frombuffer(b"".join(side[at]), np.uint8).reshape(-1, PARTS) for side in (one, two))
+        apart = (np.maximum(x, y) - np.minimum(x, y)).sum(1, dtype=np.int64)
+        passes[at] = apart * (100 + percent) <= sizes[at] * (100 - percent)
+    return passes
+
+
 def join_leaf(percent: int) -> Callable:
     """Each set (a), one that links connect it with (b), and the signatures of sets whose family has more leaves."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node")
         tokens, node = list(rows["tokens"]), rows["node"].to_numpy()
         bits = [np.packbits(bitmap(t)).view(np.int64) if split else None for t, split in zip(tokens, rows["split"], strict=True)]
-        return pd.DataFrame({"a": node, "b": node[roots(tokens, percent)], "size": [len(t) for t in tokens], "bits": bits})
+        counts = [part_counts(t) if split and len(t) >= LARGE else None for t, split in zip(tokens, rows["split"], strict=True)]
+        return pd.DataFrame({"a": node, "b": node[roots(tokens, percent)], "size": [len(t) for t in tokens], "bits": bits, "counts": counts})
     return run
 
 
@@ -152,6 +178,7 @@ def join_branches(percent: int, every: bool) -> Callable:
     """
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         node, top, size = (rows[c].to_numpy() for c in ("node", "top", "size"))
+        counts = rows["counts"].to_numpy() if "counts" in rows else np.full(len(rows), None)
         bits = np.unpackbits(np.stack(rows["bits"]).astype(np.int64).view(np.uint8), axis=1).astype(np.float32)
         spare, found = size - bits.sum(1), []
         ours, theirs = (np.flatnonzero(rows["branch"] == rows[c]) for c in ("one", "two"))
@@ -161,6 +188,8 @@ def join_branches(percent: int, every: bool) -> Callable:
             most *= (100 + percent) / (size[at][:, None] + size[theirs])
             most[(top[at][:, None] == top[theirs]) | (most < percent - 1e-6)] = -1
             i, j = np.nonzero(most >= 0) if every else (np.arange(len(at)), most.argmax(1))
+            fits = counts_allow(counts[at[i]], counts[theirs[j]], size[at[i]] + size[theirs[j]], percent)
+            i, j = i[fits], j[fits]
             pairs = pd.DataFrame({"a": node[at[i]], "b": node[theirs[j]], "top": top[at[i]], "most": most[i, j]})
             found.append(pairs[pairs["most"] >= 0])
         pairs = pd.concat(found)
@@ -173,12 +202,13 @@ def join_branches(percent: int, every: bool) -> Callable:
 def links_across(sets: DataFrame, signatures: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """The links (a, b) given, and those that connect their components across a family's leaves."""
     met = stored(branch_pairs(signatures, percent), "ngram-branch-pairs")
-    tokens = sets.groupBy("node").agg(F.first("tokens").alias("tokens"))
-    ends = [tokens.select(F.col("node").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab"]
     both = F.size(F.array_intersect("of_a", "of_b"))
     for every in (False, True):
         sides = met.select("one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("branch"))
         pairs = stored(signatures.join(sides, "branch").groupBy("one", "two").applyInPandas(join_branches(percent, every), "a long, b long").distinct(), "ngram-pairs")
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        tokens = sets.join(paired, "node", "left_semi").groupBy("node").agg(F.first("tokens").alias("tokens"))
+        ends = [tokens.select(F.col("node").alias(c), F.col("tokens").alias(f"of_{c}")) for c in "ab"]
         found = pairs.join(ends[0], "a").join(ends[1], "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
         links = stored(links.union(found.select("a", "b")), "ngram-links")
         if not every:
@@ -187,6 +217,18 @@ def links_across(sets: DataFrame, signatures: DataFrame, links: DataFrame, perce
     return links
 
 
+def likely_in(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys may be among the wanted ones: all that are, and few others.
+
+    A table of bounded size, with a bit for each wanted key's hash, spares the other rows a shuffle.
+    """
+    key = F.xxhash64(*keys)
+    slot, bit = F.pmod(key, F.lit(FILTER_ROWS)).alias("_slot"), F.expr("shiftleft(1L, cast(shiftrightunsigned(_key, 58) as int))")
+    held = wanted.select(key.alias("_key"), slot).groupBy("_slot").agg(F.bit_or(bit).alias("_held"))
+    found = rows.select("*", key.alias("_key"), slot).join(F.broadcast(held), "_slot")
+    return found.where(F.col("_held").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def ngram_components(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) for each document.
 
@@ -206,6 +248,7 @@ def ngram_components(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     families = connected_components(met).withColumnRenamed("component", "family")
 
     placed = stored(families.join(classes, "node"), "ngram-families").withColumn("band", F.floor(F.log("size") / math.log(100 / percent)))
+    needed = likely_in(docs.withColumn("text_key", F.xxhash64("text")), placed.select("first.*"), ["doc_id", "text_key"])
     counts = placed.groupBy("family", "band").agg(F.count("band").alias("sets"))
     whole = placed.groupBy("family").agg(F.count("band").alias("all_sets"))
     small = F.col("all_sets") <= LEAF_SETS // 2
@@ -214,10 +257,10 @@ def ngram_components(documents: DataFrame, n: int = 5, percent: int = 80) -> Dat
     leaf = F.when(small, F.pmod(F.xxhash64("family"), F.lit(packs))).otherwise(part(LEAF_SETS))
     placed = placed.join(counts, ["family", "band"]).join(whole, "family").select("node", "family", leaf.alias("leaf"), part(BRANCH_SETS).alias("branch"), (~small).alias("split"), "first.doc_id", "first.text_key")
 
-    texts = docs.withColumn("text_key", F.xxhash64("text")).alias("d").join(placed.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_key") == F.col("p.text_key")))
+    texts = needed.alias("d").join(placed.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d.text_key") == F.col("p.text_key")))
     entries = stored(with_ngrams(texts.select("text", "leaf", "split"), n).select("node", "leaf", "split", "tokens"), "ngram-leaves")
     first = stored(entries.groupBy("leaf").applyInPandas(join_leaf(percent), LINKS), "ngram-links")
-    links, signatures = first.select("a", "b"), first.where("bits is not null").select(F.col("a").alias("node"), F.col("b").alias("top"), "size", "bits")
+    links, signatures = first.select("a", "b"), first.where("bits is not null").select(F.col("a").alias("node"), F.col("b").alias("top"), "size", "bits", "counts")
     if not signatures.isEmpty():
         signatures = stored(signatures.join(placed.select("node", "family", "branch"), "node"), "ngram-signatures")
         links = links_across(entries.where("split"), signatures, links, percent)

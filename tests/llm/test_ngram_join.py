@@ -76,6 +76,25 @@ def test_only_sets_that_may_link_leave_their_branch():
         assert ngram_join.join_branches(80, every)(rows).to_numpy().tolist() == [[0, 1]]
 
 
+def test_large_sets_are_told_apart_by_their_counts():
+    rng = np.random.default_rng(4)
+    draw = lambda k: rng.integers(0, 1 << 62, k)
+    common = draw(12_000)
+    # Made-up sets that fill their bitmaps: 0 and 1 nearly equal, the others share nothing.
+    tokens = [np.append(common, draw(900)), np.append(common, draw(900)), *[draw(12_900) for _ in range(10)]]
+    rows = pd.DataFrame({"one": 1, "two": 2, "branch": [1, 2] * 6, "node": range(12), "top": range(12), "size": [len(t) for t in tokens],
+                         "bits": [np.packbits(ngram_join.bitmap(t)).view(np.int64) for t in tokens], "counts": list(map(ngram_join.part_counts, tokens))})
+    assert len(ngram_join.join_branches(80, True)(rows.drop(columns="counts"))) == 36
+    assert ngram_join.join_branches(80, True)(rows).to_numpy().tolist() == [[0, 1]]
+
+
+def test_rows_that_a_join_needs_stay(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) as id", "id % 3 as k")
+    wanted = rows.where("id is null or id % 100 = 0")
+    found = ngram_join.likely_in(rows, wanted, ["id", "k"])
+    assert found.columns == rows.columns and wanted.exceptAll(found).isEmpty() and found.count() < 250
+
+
 def test_one_of_each_group_stays(odd_documents, no_documents):
     kept = drop_near_copies(odd_documents)
     assert kept.columns == odd_documents.columns
