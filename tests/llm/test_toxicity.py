@@ -51,3 +51,36 @@ def test_scores_fall_over_clean_text_however_many_words_lean(spark):
     model = fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
     kept = {r.doc_id for r in drop_toxic(docs, model).collect()}
     assert model.decay > 0.01 and sum(i % 2 == 0 for i in kept) > 280 and sum(i % 2 for i in kept) < 20
+
+
+def inflected(rng, stems, held):
+    """A made-up text of chance words, with some forms of the stems."""
+    form = lambda: "".join(rng.choices("aeioulmnrst", k=4))
+    words = [rng.choice("bdfgkp") + form() for _ in range(80)]
+    for _ in range(held):
+        words.insert(rng.randrange(40, 48), rng.choice(stems) + form())
+    return " ".join(words)
+
+
+def test_forms_of_a_word_share_their_evidence(spark):
+    """Made-up insults that hardly ever come in the same form twice."""
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, inflected(rng, ["vexil", "quorp"], 5 * (i % 4 == 0)), int(i % 4 == 0)) for i in range(600)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.where("doc_id % 3 <> 1").select("doc_id", "toxic"))
+    rows = score_toxicity(docs, model).join(docs.where("doc_id % 3 = 1"), "doc_id").collect()
+    assert sum((r.toxicity >= 0.7) == r.toxic for r in rows) >= 0.97 * len(rows)
+
+
+def test_near_copies_count_once(spark):
+    """Made-up texts: one toxic text comes forty times with another last word, and its harmless words stay harmless."""
+    rng = random.Random(8)
+    copied = inflected(rng, ["vexil"], 0)
+    texts = [(f"{copied} end{i} vile foul", 1) for i in range(40)] + [(inflected(rng, ["vexil"], 0) + " vile foul" * (i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    assert model.weight("vile") > 0 and not any(map(model.weight, copied.split()))
+
+
+def test_longest_known_beginning_counts():
+    model = ToxicityModel({"vile": 0.1, "vile-": 0.2, "vilest-": 0.3, "bad": 0.4})
+    assert [model.weight(w) for w in ("vile", "vilely", "vilestly", "bad", "badly", "vil")] == [0.1, 0.2, 0.3, 0.4, 0.0, 0.0]
